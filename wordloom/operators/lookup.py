@@ -1,0 +1,25 @@
+"""Dictionary lookups as equi-joins, broadcasting the dictionary only when its size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dictionary (rows) shipped to every task; larger ones take a shuffled join
+# with adaptive skew handling (frequent words make some keys very hot).
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def small_enough(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; counts at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_join(big: DataFrame, table: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a large table with a dictionary on ``on``.
+
+    The dictionary is broadcast when its row count is at most ``max_rows``; otherwise
+    both sides shuffle on the key and adaptive execution splits skewed partitions.
+    """
+    side = F.broadcast(table) if small_enough(table, max_rows) else table
+    return big.join(side, on, how)
