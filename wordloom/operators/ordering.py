@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..session import checkpoint_root
 
@@ -121,9 +122,7 @@ def forward_fill(numbered: DataFrame, col: str, out_col: str | None = None) -> D
     schema = joined.schema
     field_names = [f.name for f in schema.fields]
     if out_col not in field_names:
-        from pyspark.sql.types import StructField
-
-        schema = schema.add(StructField(out_col, schema[col].dataType, True))
+        schema = StructType(list(schema.fields) + [StructField(out_col, schema[col].dataType, True)])
 
     def fill(batches):
         import pandas as pd
@@ -150,3 +149,41 @@ def forward_fill(numbered: DataFrame, col: str, out_col: str | None = None) -> D
             yield pdf
 
     return joined.mapInPandas(fill, schema).drop("_carry")
+
+
+def with_prefix_sum(numbered: DataFrame, weight_col: str, out_col: str) -> DataFrame:
+    """Add the exclusive running sum of ``weight_col`` in the order of ``range_sorted``.
+
+    A row's value is the sum of the weights of every row before it in the total order:
+    its partition's offset (a prefix scan over one summary row per partition, broadcast)
+    plus the running sum inside the partition, computed on Arrow batches in stored order.
+    """
+    with_part = numbered if PART_ID in numbered.columns else numbered.withColumn(
+        PART_ID, _part_id(F.col(ROW_ID))
+    )
+    sums = with_part.groupBy(PART_ID).agg(F.sum(weight_col).cast("long").alias("_s"))
+    offsets = sums.select(
+        PART_ID, (F.sum("_s").over(Window.orderBy(PART_ID)) - F.col("_s")).alias("_offset")
+    )
+    joined = with_part.join(F.broadcast(offsets), PART_ID)
+    schema = StructType(list(joined.schema.fields) + [StructField(out_col, LongType(), False)])
+
+    def running(batches):
+        carry = None
+        current_part = None
+        for pdf in batches:
+            if pdf.empty:
+                pdf[out_col] = pdf[weight_col].astype("int64")
+                yield pdf
+                continue
+            part = pdf[PART_ID].iat[0]
+            if part != current_part:
+                current_part = part
+                carry = int(pdf["_offset"].iat[0])
+            w = pdf[weight_col].fillna(0).astype("int64")
+            csum = w.cumsum()
+            pdf[out_col] = carry + csum - w
+            carry = carry + int(csum.iat[-1])
+            yield pdf
+
+    return joined.mapInPandas(running, schema).drop("_offset")
