@@ -67,3 +67,46 @@ def test_save_and_reload_checkpoint_is_exact(spark, small_dir, out_dir):
     assert len(rows) == 7 and all(r.equal for r in rows)
     check = spark.read.parquet(f"{out_dir}/reload_validation").collect()
     assert check[0].valid
+
+
+def test_bidirectional_gradients_match_finite_differences():
+    from wordloom.training import bilstm
+
+    rng = np.random.default_rng(3)
+    p = bilstm.init_params(9, 3, 4, 2, 5, seed=2, std=0.5)
+    ids = rng.integers(2, 9, (3, 5))
+    lengths = np.array([5, 3, 1])
+    ids[1, 3:] = 1
+    ids[2, 1:] = 1
+    tg = rng.integers(1, 5, (3, 5))
+    tg[0, 2] = 0
+
+    def loss(q):
+        ls, n, _, _ = bilstm.loss_and_grads(q, ids, lengths, tg, 2, 0, pad_id=1)
+        return ls / n
+
+    _, _, _, g = bilstm.loss_and_grads(p, ids, lengths, tg, 2, 0, pad_id=1)
+    eps = 1e-6
+    for name in bilstm.param_names(2):
+        flat = p[name].ravel()
+        for idx in rng.choice(len(flat), size=min(4, len(flat)), replace=False):
+            if name == "embedding.weight" and idx // 3 == 1:
+                continue
+            old = flat[idx]
+            flat[idx] = old + eps
+            up = loss(p)
+            flat[idx] = old - eps
+            down = loss(p)
+            flat[idx] = old
+            assert abs((up - down) / (2 * eps) - g[name].ravel()[idx]) < 1e-6, name
+
+
+def test_bidirectional_scores_ignore_batch_neighbours():
+    from wordloom.training import bilstm
+
+    p = bilstm.init_params(9, 3, 4, 2, 5, seed=2, std=0.5)
+    ids = np.array([[2, 3, 4, 5], [6, 7, 1, 1]])
+    lengths = np.array([4, 2])
+    together, _ = bilstm.forward(p, ids, lengths, 2)
+    alone, _ = bilstm.forward(p, ids[1:, :2], lengths[1:], 2)
+    assert np.allclose(together[1, :2], alone[0])
