@@ -10,6 +10,11 @@ import numpy as np
 
 from ..models.lstm import log_softmax, sigmoid
 
+
+def _outer_sum(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Sum over batch and time of outer products: a [B, T, X], b [B, T, Y] -> [X, Y] (one BLAS call)."""
+    return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
+
 PARAMS = [
     "embedding.weight",
     "lstm.weight_ih_l0",
@@ -76,7 +81,7 @@ def loss_and_grads(p: dict, ids: np.ndarray, targets: np.ndarray, mask: np.ndarr
     np.put_along_axis(ds, targets[..., None], np.take_along_axis(ds, targets[..., None], axis=2) - 1.0, axis=2)
     ds *= (m / n)[..., None]
     grads = {
-        "linear.weight": np.einsum("btk,bth->kh", ds, hs),
+        "linear.weight": _outer_sum(ds, hs),
         "linear.bias": ds.sum(axis=(0, 1)),
     }
     dh_out = ds @ w_lin
@@ -96,8 +101,8 @@ def loss_and_grads(p: dict, ids: np.ndarray, targets: np.ndarray, mask: np.ndarr
         )
         dzs[:, s] = dz
         dh_next = dz @ w_hh
-    grads["lstm.weight_hh_l0"] = np.einsum("btz,bth->zh", dzs, h_prev)
-    grads["lstm.weight_ih_l0"] = np.einsum("btz,bte->ze", dzs, x)
+    grads["lstm.weight_hh_l0"] = _outer_sum(dzs, h_prev)
+    grads["lstm.weight_ih_l0"] = _outer_sum(dzs, x)
     db = dzs.sum(axis=(0, 1))
     grads["lstm.bias_ih_l0"] = db
     grads["lstm.bias_hh_l0"] = db.copy()
