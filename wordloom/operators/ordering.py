@@ -8,19 +8,19 @@ move the whole table into one task. Instead:
 1. range-partition the rows on the order columns and sort each partition;
 2. number rows inside each partition with ``monotonically_increasing_id`` and cut
    the lineage with a reliable ``checkpoint()`` so the numbering is fixed;
-3. reduce every partition to a one-row summary (row count, last non-null value),
-   run a prefix scan over those summaries (one row per partition, a table whose size
-   is bounded by the partition count, so it is safe to broadcast);
+3. reduce every partition to a one-row summary (row count, last non-null value,
+   weight sum) in one aggregation, and prefix-scan those summaries; they are as many
+   as the partitions, so the scan and the broadcast of its result stay small;
 4. finish each row with a broadcast join of its partition's offset and carry.
 
-Only step 1 shuffles. Step 3 touches one row per partition.
+Only step 1 shuffles the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -74,54 +74,71 @@ def _row_in_part(row_id: Column) -> Column:
     return F.col(ROW_ID).bitwiseAND(F.lit(_ROW_MASK))
 
 
-def with_global_rank(numbered: DataFrame, rank_col: str = "seq") -> DataFrame:
-    """Add a gap-free 0-based rank to the output of ``range_sorted``.
-
-    Per-partition row counts (one row per partition) are prefix-summed and broadcast;
-    a row's rank is its partition's offset plus its number inside the partition.
+def partition_summary(
+    numbered: DataFrame, fill_col: str | None = None, weight_col: str | None = None
+) -> DataFrame:
+    """One row per partition of ``range_sorted`` output, with what later partitions need.
+
+    A single aggregation over the checkpointed rows gives, per partition, its row count,
+    its last non-null ``fill_col`` value and its ``weight_col`` sum. The prefix scan runs
+    over those rows (as many as partitions, not rows) and yields ``_offset`` (rows
+    before the partition), ``_carry`` (last non-null value before it) and ``_woffset``
+    (weight before it). The result is small by construction and is joined back by
+    broadcast.
     """
-    with_part = numbered.withColumn(PART_ID, _part_id(F.col(ROW_ID)))
-    counts = with_part.groupBy(PART_ID).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        PART_ID,
-        (F.sum("_n").over(Window.orderBy(PART_ID)) - F.col("_n")).alias("_offset"),
+    part = _part_id(F.col(ROW_ID)).alias(PART_ID)
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    if fill_col:
+        aggs.append(F.max_by(F.when(F.col(fill_col).isNotNull(), F.col(fill_col)), F.when(F.col(fill_col).isNotNull(), F.col(ROW_ID))).alias("_last"))
+    if weight_col:
+        aggs.append(F.sum(weight_col).cast("long").alias("_w"))
+    rows = sorted(numbered.groupBy(part).agg(*aggs).collect(), key=lambda r: r[PART_ID])
+    out, offset, carry, woffset = [], 0, None, 0
+    for r in rows:
+        out.append((r[PART_ID], offset, carry, woffset))
+        offset += r["_n"]
+        if fill_col and r["_last"] is not None:
+            carry = r["_last"]
+        if weight_col:
+            woffset += r["_w"] or 0
+    carry_type = numbered.schema[fill_col].dataType.simpleString() if fill_col else "string"
+    return numbered.sparkSession.createDataFrame(
+        out, f"{PART_ID} int, _offset long, _carry {carry_type}, _woffset long"
     )
+
+
+def with_global_rank(numbered: DataFrame, rank_col: str = "seq", summary: DataFrame | None = None) -> DataFrame:
+    """Add a gap-free 0-based rank to the output of ``range_sorted``: the partition's
+    offset (from ``partition_summary``) plus the row's number inside its partition."""
+    summary = summary if summary is not None else partition_summary(numbered)
+    with_part = numbered.withColumn(PART_ID, _part_id(F.col(ROW_ID)))
     return (
-        with_part.join(F.broadcast(offsets), PART_ID)
+        with_part.join(F.broadcast(summary.select(PART_ID, "_offset")), PART_ID)
         .withColumn(rank_col, F.col("_offset") + _row_in_part(F.col(ROW_ID)))
         .drop("_offset")
     )
 
 
-def forward_fill(numbered: DataFrame, col: str, out_col: str | None = None) -> DataFrame:
+def forward_fill(
+    numbered: DataFrame, col: str, out_col: str | None = None, rank_col: str | None = None
+) -> DataFrame:
     """Replace nulls in ``col`` with the last non-null value above them in the order of
-    ``range_sorted``; leading nulls stay null.
+    ``range_sorted``; leading nulls stay null. With ``rank_col``, also add the global rank.
 
     Each partition is contiguous in the order, so the fill inside a partition is a
-    plain running "last non-null" in stored order, done on Arrow batches with pandas.
-    The value a partition starts with comes from the last non-null value of the
-    partitions before it: a one-row-per-partition summary, scanned and broadcast.
-    No shuffle of the data itself.
+    plain running "last non-null" in stored order, done on Arrow batches with pandas;
+    the value a partition starts with comes from ``partition_summary``. No shuffle of
+    the data itself.
     """
     out_col = out_col or col
-    with_part = numbered if PART_ID in numbered.columns else numbered.withColumn(
-        PART_ID, _part_id(F.col(ROW_ID))
-    )
-    last_in_part = (
-        with_part.where(F.col(col).isNotNull())
-        .groupBy(PART_ID)
-        .agg(F.max_by(col, ROW_ID).alias("_last"))
-    )
-    all_parts = with_part.select(PART_ID).distinct()
-    w = Window.orderBy(PART_ID).rowsBetween(Window.unboundedPreceding, -1)
-    carries = (
-        all_parts.join(last_in_part, PART_ID, "left")
-        .select(PART_ID, F.last("_last", ignorenulls=True).over(w).alias("_carry"))
-    )
-    joined = with_part.join(F.broadcast(carries), PART_ID, "left")
+    summary = partition_summary(numbered, fill_col=col)
+    with_part = numbered.withColumn(PART_ID, _part_id(F.col(ROW_ID)))
+    joined = with_part.join(F.broadcast(summary.select(PART_ID, "_offset", "_carry")), PART_ID)
+    if rank_col:
+        joined = joined.withColumn(rank_col, F.col("_offset") + _row_in_part(F.col(ROW_ID)))
+    joined = joined.drop("_offset")
     schema = joined.schema
-    field_names = [f.name for f in schema.fields]
-    if out_col not in field_names:
+    if out_col not in [f.name for f in schema.fields]:
         schema = StructType(list(schema.fields) + [StructField(out_col, schema[col].dataType, True)])
 
     def fill(batches):
@@ -131,17 +148,19 @@ def forward_fill(numbered: DataFrame, col: str, out_col: str | None = None) -> D
         current_part = None
         for pdf in batches:
             if pdf.empty:
-                yield pdf.assign(**({out_col: pdf[col]} if out_col != col else {}))
+                if out_col != col:
+                    pdf[out_col] = pdf[col]
+                yield pdf
                 continue
-            # Rows arrive in stored (sorted) order; a task may read one partition only.
+            # Rows arrive in stored (sorted) order, one partition per task.
             part = pdf[PART_ID].iat[0]
             if part != current_part:
                 current_part = part
-                last = pdf["_carry"].iat[0]
+                carry = pdf["_carry"].iat[0]
+                last = None if carry is None or (isinstance(carry, float) and pd.isna(carry)) else carry
             values = pdf[col].copy()
-            if last is not None and not (isinstance(last, float) and pd.isna(last)):
-                if pd.isna(values.iat[0]):
-                    values.iat[0] = last
+            if last is not None and pd.isna(values.iat[0]):
+                values.iat[0] = last
             filled = values.ffill()
             tail = filled.iat[-1]
             last = None if pd.isna(tail) else tail
@@ -154,18 +173,13 @@ def forward_fill(numbered: DataFrame, col: str, out_col: str | None = None) -> D
 def with_prefix_sum(numbered: DataFrame, weight_col: str, out_col: str) -> DataFrame:
     """Add the exclusive running sum of ``weight_col`` in the order of ``range_sorted``.
 
-    A row's value is the sum of the weights of every row before it in the total order:
-    its partition's offset (a prefix scan over one summary row per partition, broadcast)
-    plus the running sum inside the partition, computed on Arrow batches in stored order.
+    A row's value is the weight of every row before it in the total order: its
+    partition's weight offset (from ``partition_summary``) plus the running sum inside
+    the partition, computed on Arrow batches in stored order.
     """
-    with_part = numbered if PART_ID in numbered.columns else numbered.withColumn(
-        PART_ID, _part_id(F.col(ROW_ID))
-    )
-    sums = with_part.groupBy(PART_ID).agg(F.sum(weight_col).cast("long").alias("_s"))
-    offsets = sums.select(
-        PART_ID, (F.sum("_s").over(Window.orderBy(PART_ID)) - F.col("_s")).alias("_offset")
-    )
-    joined = with_part.join(F.broadcast(offsets), PART_ID)
+    summary = partition_summary(numbered, weight_col=weight_col)
+    with_part = numbered.withColumn(PART_ID, _part_id(F.col(ROW_ID)))
+    joined = with_part.join(F.broadcast(summary.select(PART_ID, "_woffset")), PART_ID)
     schema = StructType(list(joined.schema.fields) + [StructField(out_col, LongType(), False)])
 
     def running(batches):
@@ -179,11 +193,11 @@ def with_prefix_sum(numbered: DataFrame, weight_col: str, out_col: str) -> DataF
             part = pdf[PART_ID].iat[0]
             if part != current_part:
                 current_part = part
-                carry = int(pdf["_offset"].iat[0])
+                carry = int(pdf["_woffset"].iat[0])
             w = pdf[weight_col].fillna(0).astype("int64")
             csum = w.cumsum()
             pdf[out_col] = carry + csum - w
             carry = carry + int(csum.iat[-1])
             yield pdf
 
-    return joined.mapInPandas(running, schema).drop("_offset")
+    return joined.mapInPandas(running, schema).drop("_woffset")
