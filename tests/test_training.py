@@ -7,7 +7,7 @@ from wordloom.training import jobs, kernels
 
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
-    p = kernels.init_params(8, 3, 4, 5, seed=1)
+    p = kernels.init_params(8, 3, 4, 5, seed=1, dtype=np.float64)
     ids = rng.integers(0, 8, (2, 6))
     tg = rng.integers(0, 5, (2, 6))
     mask = np.ones_like(ids, dtype=bool)
@@ -58,7 +58,7 @@ def test_one_shard_round_equals_sequential_training(spark):
         _, _, _, g, _ = kernels.loss_and_grads(want, x, x % 4, np.ones_like(x, dtype=bool))
         kernels.sgd_step(want, g, {}, 0.1)
     for k in want:
-        assert np.allclose(got[k], want[k], atol=1e-12)
+        assert np.allclose(got[k], want[k], atol=1e-6)
     assert stats["tokens"] == sum(len(s) for _, s in sents)
 
 

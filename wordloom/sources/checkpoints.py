@@ -200,19 +200,34 @@ def write_checkpoint(spark: SparkSession, tensors: DataFrame, vocab: DataFrame,
 
 
 def tensors_to_rows(spark: SparkSession, tensors: dict, meta: dict, block_size: int = 1024) -> DataFrame:
-    """Cut NumPy tensors into checkpoint rows of at most ``block_size`` values."""
-    rows = []
+    """Cut NumPy tensors into checkpoint rows of at most ``block_size`` values.
+
+    The rows go to Spark through Arrow (a pandas frame of float32 arrays), not as
+    Python objects, so a model of millions of weights converts in seconds.
+    """
+    import pandas as pd
+
+    records = {k: [] for k in ["ckpt_id", "run_id", "model", "epoch", "loss", "param", "block", "shape", "values"]}
     for param, arr in tensors.items():
-        flat = np.asarray(arr, dtype=np.float32).ravel()
+        flat = np.ascontiguousarray(arr, dtype=np.float32).ravel()
         for b, start in enumerate(range(0, max(len(flat), 1), block_size)):
-            rows.append(
-                (
-                    int(meta["ckpt_id"]), meta["run_id"], meta["model"], int(meta["epoch"]), float(meta["loss"]),
-                    param, b, [int(d) for d in arr.shape], flat[start : start + block_size].tolist(),
-                )
-            )
+            records["ckpt_id"].append(int(meta["ckpt_id"]))
+            records["run_id"].append(meta["run_id"])
+            records["model"].append(meta["model"])
+            records["epoch"].append(int(meta["epoch"]))
+            records["loss"].append(float(meta["loss"]))
+            records["param"].append(param)
+            records["block"].append(b)
+            records["shape"].append(np.asarray(arr.shape, dtype=np.int32))
+            records["values"].append(flat[start : start + block_size])
     schema = (
         "ckpt_id long, run_id string, model string, epoch int, loss double, param string, block int, "
         "shape array<int>, values array<float>"
     )
-    return spark.createDataFrame(rows, schema)
+    key = "spark.sql.execution.arrow.pyspark.enabled"
+    previous = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        return spark.createDataFrame(pd.DataFrame(records), schema)
+    finally:
+        spark.conf.set(key, previous)

@@ -26,11 +26,14 @@ PARAMS = [
 ]
 
 
-def init_params(vocab: int, embed: int, hidden: int, outputs: int, seed: int) -> dict:
-    """Embedding N(0, 1); LSTM and linear weights uniform in +-1/sqrt(hidden)."""
+def init_params(vocab: int, embed: int, hidden: int, outputs: int, seed: int, dtype=np.float32) -> dict:
+    """Embedding N(0, 1); LSTM and linear weights uniform in +-1/sqrt(hidden).
+
+    Training runs in float32 by default; float64 is available for gradient checks.
+    """
     rng = np.random.default_rng(seed)
     k = 1.0 / np.sqrt(hidden)
-    return {
+    p = {
         "embedding.weight": rng.standard_normal((vocab, embed)),
         "lstm.weight_ih_l0": rng.uniform(-k, k, (4 * hidden, embed)),
         "lstm.weight_hh_l0": rng.uniform(-k, k, (4 * hidden, hidden)),
@@ -39,6 +42,7 @@ def init_params(vocab: int, embed: int, hidden: int, outputs: int, seed: int) ->
         "linear.weight": rng.uniform(-k, k, (outputs, hidden)),
         "linear.bias": rng.uniform(-k, k, outputs),
     }
+    return {name: a.astype(dtype) for name, a in p.items()}
 
 
 def loss_and_grads(p: dict, ids: np.ndarray, targets: np.ndarray, mask: np.ndarray, h0=None, c0=None):
@@ -52,13 +56,14 @@ def loss_and_grads(p: dict, ids: np.ndarray, targets: np.ndarray, mask: np.ndarr
     w_ih, w_hh, w_lin = p["lstm.weight_ih_l0"], p["lstm.weight_hh_l0"], p["linear.weight"]
     x = p["embedding.weight"][ids]
     zx = x @ w_ih.T + p["lstm.bias_ih_l0"] + p["lstm.bias_hh_l0"]
-    h = np.zeros((b, hid)) if h0 is None else h0
-    c = np.zeros((b, hid)) if c0 is None else c0
-    hs = np.empty((b, t, hid))
-    cs = np.empty((b, t, hid))
-    gates = np.empty((b, t, 4 * hid))
-    h_prev = np.empty((b, t, hid))
-    c_prev = np.empty((b, t, hid))
+    dt = w_hh.dtype
+    h = np.zeros((b, hid), dtype=dt) if h0 is None else h0.astype(dt)
+    c = np.zeros((b, hid), dtype=dt) if c0 is None else c0.astype(dt)
+    hs = np.empty((b, t, hid), dtype=dt)
+    cs = np.empty((b, t, hid), dtype=dt)
+    gates = np.empty((b, t, 4 * hid), dtype=dt)
+    h_prev = np.empty((b, t, hid), dtype=dt)
+    c_prev = np.empty((b, t, hid), dtype=dt)
     for s in range(t):
         h_prev[:, s], c_prev[:, s] = h, c
         z = zx[:, s] + h @ w_hh.T
@@ -72,7 +77,7 @@ def loss_and_grads(p: dict, ids: np.ndarray, targets: np.ndarray, mask: np.ndarr
         hs[:, s], cs[:, s] = h, c
     scores = hs @ w_lin.T + p["linear.bias"]
     lp = log_softmax(scores)
-    m = mask.astype(np.float64)
+    m = mask.astype(dt)
     n = max(float(m.sum()), 1.0)
     picked = np.take_along_axis(lp, targets[..., None], axis=2)[..., 0]
     loss_sum = float(-(picked * m).sum())
@@ -85,9 +90,9 @@ def loss_and_grads(p: dict, ids: np.ndarray, targets: np.ndarray, mask: np.ndarr
         "linear.bias": ds.sum(axis=(0, 1)),
     }
     dh_out = ds @ w_lin
-    dzs = np.empty((b, t, 4 * hid))
-    dh_next = np.zeros((b, hid))
-    dc_next = np.zeros((b, hid))
+    dzs = np.empty((b, t, 4 * hid), dtype=dt)
+    dh_next = np.zeros((b, hid), dtype=dt)
+    dc_next = np.zeros((b, hid), dtype=dt)
     for s in range(t - 1, -1, -1):
         i, f, g, o = (gates[:, s, k * hid : (k + 1) * hid] for k in range(4))
         tc = np.tanh(cs[:, s])
@@ -125,7 +130,7 @@ def clip_global_norm(grads: dict, max_norm: float | None) -> dict:
 
 def sgd_step(p: dict, grads: dict, state: dict, lr: float) -> None:
     for k, g in grads.items():
-        p[k] -= lr * g
+        p[k] -= (lr * g).astype(p[k].dtype)
 
 
 def adam_step(p: dict, grads: dict, state: dict, lr: float, b1=0.9, b2=0.999, eps=1e-8) -> None:
@@ -133,15 +138,15 @@ def adam_step(p: dict, grads: dict, state: dict, lr: float, b1=0.9, b2=0.999, ep
     state["step"] = state.get("step", 0) + 1
     step = state["step"]
     for k, g in grads.items():
-        m = state.setdefault("m:" + k, np.zeros_like(g))
-        v = state.setdefault("v:" + k, np.zeros_like(g))
+        m = state.setdefault("m:" + k, np.zeros_like(p[k]))
+        v = state.setdefault("v:" + k, np.zeros_like(p[k]))
         m *= b1
         m += (1 - b1) * g
         v *= b2
         v += (1 - b2) * g * g
         mhat = m / (1 - b1**step)
         vhat = v / (1 - b2**step)
-        p[k] -= lr * mhat / (np.sqrt(vhat) + eps)
+        p[k] -= (lr * mhat / (np.sqrt(vhat) + eps)).astype(p[k].dtype)
 
 
 def predict(p: dict, ids: np.ndarray, h0=None, c0=None):
