@@ -50,11 +50,13 @@ def input_projection(p: dict, ids: np.ndarray) -> np.ndarray:
 def hidden_states(p: dict, ids: np.ndarray, h=None, c=None):
     """Run a [batch, time] id array from the given (or zero) state; returns all h and the last state."""
     b, t = ids.shape
-    hidden = p["lstm.weight_hh_l0"].shape[1]
-    h = np.zeros((b, hidden)) if h is None else h
-    c = np.zeros((b, hidden)) if c is None else c
+    w_hh = p["lstm.weight_hh_l0"]
+    hidden, dt = w_hh.shape[1], w_hh.dtype
+    # State kept in the weights' dtype: mixing dtypes would copy W_hh on every step.
+    h = np.zeros((b, hidden), dtype=dt) if h is None else h.astype(dt, copy=False)
+    c = np.zeros((b, hidden), dtype=dt) if c is None else c.astype(dt, copy=False)
     zx = input_projection(p, ids)
-    out = np.empty((b, t, hidden))
+    out = np.empty((b, t, hidden), dtype=dt)
     for step in range(t):
         h, c = lstm_step(p, zx[:, step], h, c)
         out[:, step] = h
@@ -121,7 +123,7 @@ def uniforms(seed: int, keys: np.ndarray, step: int) -> np.ndarray:
 
 def draw(log_probs: np.ndarray, u: np.ndarray) -> np.ndarray:
     """Inverse-CDF draw of one id per row from log-probabilities (exact distribution)."""
-    p = np.exp(log_probs)
+    p = np.exp(log_probs.astype(np.float64))
     cdf = np.cumsum(p, axis=1)
     cdf /= cdf[:, -1:]
     idx = (cdf < u[:, None]).sum(axis=1)
@@ -131,11 +133,11 @@ def draw(log_probs: np.ndarray, u: np.ndarray) -> np.ndarray:
 def generate(p: dict, sample_ids: np.ndarray, n_words: int, seed: int) -> np.ndarray:
     """[samples, n_words] ids: a uniformly drawn first input (not emitted), then each draw fed back."""
     v = p["embedding.weight"].shape[0]
-    hidden = p["lstm.weight_hh_l0"].shape[1]
+    hidden, dt = p["lstm.weight_hh_l0"].shape[1], p["lstm.weight_hh_l0"].dtype
     b = len(sample_ids)
     first = np.minimum((uniforms(seed, sample_ids, -1) * v).astype(np.int64), v - 1)
-    h = np.zeros((b, hidden))
-    c = np.zeros((b, hidden))
+    h = np.zeros((b, hidden), dtype=dt)
+    c = np.zeros((b, hidden), dtype=dt)
     current = first
     out = np.empty((b, n_words), dtype=np.int64)
     for step in range(n_words):
