@@ -18,6 +18,7 @@ CASES = [
     (jobs.vocabulary_coverage, "treebank_vocabulary_coverage"),
     (jobs.word_vectors, "pretrained_vectors"),
     (jobs.vector_coverage, "pretrained_vector_coverage"),
+    (jobs.tag_ambiguity, "ambiguous_train_words"),
 ]
 
 

@@ -353,3 +353,29 @@ def vector_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         [row],
         "vocab_words long, with_vector long, word_share double, train_tokens long, tokens_with_vector long, token_share double",
     )
+
+
+def tag_ambiguity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower-cased train words seen with more than one fine tag, with per-tag counts.
+
+    These are the words a context-free tagger must get wrong some of the time; the
+    share of their tokens bounds what reading words alone can reach.
+    """
+    tokens = sentence_tokens(treebank_sentences(spark, tables_dir).where(F.col("split") == "train"))
+    per_tag = tokens.groupBy("word", "tag").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_tag.groupBy("word")
+        .agg(
+            F.count(F.lit(1)).alias("n_tags"),
+            F.sum("n").cast("long").alias("tokens"),
+            F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("neg"), "tag", "n"))).alias("t"),
+        )
+        .where(F.col("n_tags") > 1)
+        .select(
+            "word",
+            F.col("n_tags").cast("int").alias("n_tags"),
+            "tokens",
+            F.transform("t", lambda x: x["tag"]).alias("tags"),
+            F.transform("t", lambda x: x["n"]).alias("tag_tokens"),
+        )
+    )
