@@ -326,12 +326,13 @@ def _test_windows(spark, tables_dir, model: SavedModel, lanes: int, seq_length:
 def lane_losses(spark: SparkSession, windows: DataFrame, model: SavedModel) -> DataFrame:
     """Per-window loss sums, each lane read in step order with its state carried along.
 
-    Windows are hash-partitioned by lane and sorted by step inside each partition; the
-    task streams through its Arrow batches keeping one (h, c) per lane, so memory does
-    not grow with the lane length.
+    Lanes are range-partitioned (whole lanes per task) and sorted by (step, lane); a
+    task advances all of its lanes one window step at a time as one batch, keeping one
+    (h, c) per lane, so memory does not grow with the lane length.
     """
     bc = _broadcast(spark, {"tensors": model.tensors})
-    ordered = windows.repartition("lane").sortWithinPartitions("lane", "step")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    ordered = windows.repartitionByRange(parts, "lane").sortWithinPartitions("step", "lane")
     schema = StructType(
         [StructField("lane", IntegerType()), StructField("step", LongType()), StructField("targets", LongType()), StructField("loss_sum", DoubleType())]
     )
@@ -340,18 +341,38 @@ def lane_losses(spark: SparkSession, windows: DataFrame, model: SavedModel) -> D
         import pandas as pd
 
         p = bc.value["tensors"]
+        hidden = p["lstm.weight_hh_l0"].shape[1]
+        dt = p["lstm.weight_hh_l0"].dtype
         state = {}
+        pending = []
+
+        def score(rows):
+            lanes = [r[0] for r in rows]
+            x = np.stack([np.asarray(r[2], dtype=np.int64) for r in rows])
+            y = np.stack([np.asarray(r[3], dtype=np.int64) for r in rows])
+            zero = np.zeros(hidden, dtype=dt)
+            h0 = np.stack([state.get(l, (zero, zero))[0] for l in lanes])
+            c0 = np.stack([state.get(l, (zero, zero))[1] for l in lanes])
+            hs, h, c = lstm.hidden_states(p, x, h0, c0)
+            lp = lstm.output_log_probs(p, hs)
+            picked = np.take_along_axis(lp, y[..., None], axis=2)[..., 0]
+            for j, l in enumerate(lanes):
+                state[l] = (h[j], c[j])
+            return [(int(l), int(r[1]), int(y.shape[1]), float(-picked[j].astype(np.float64).sum())) for j, (l, r) in enumerate(zip(lanes, rows))]
+
+        current = None
         for pdf in batches:
             out = []
             for lane, step, inputs, targets in zip(pdf["lane"], pdf["step"], pdf["inputs"], pdf["targets"]):
-                h, c = state.get(lane, (None, None))
-                ids = np.asarray(inputs, dtype=np.int64)[None, :]
-                hs, h, c = lstm.hidden_states(p, ids, h, c)
-                state[lane] = (h, c)
-                lp = lstm.output_log_probs(p, hs[0])
-                tg = np.asarray(targets, dtype=np.int64)
-                out.append((int(lane), int(step), len(tg), float(-lp[np.arange(len(tg)), tg].sum())))
-            yield pd.DataFrame(out, columns=["lane", "step", "targets", "loss_sum"])
+                if current is not None and step != current:
+                    out.extend(score(pending))
+                    pending = []
+                current = step
+                pending.append((lane, step, inputs, targets))
+            if out:
+                yield pd.DataFrame(out, columns=["lane", "step", "targets", "loss_sum"])
+        if pending:
+            yield pd.DataFrame(score(pending), columns=["lane", "step", "targets", "loss_sum"])
 
     return ordered.mapInPandas(run, schema)
 
