@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
+from .fingerprints import as_text, fingerprint, resemblance, with_next
 from .language_id import language_of, train_language_filters
+from .mixing import mix_sources
 from .near_duplicates import near_duplicates
 from .packing import pack_documents
 from .tokens import token_count
@@ -71,3 +73,35 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-copies among all documents, by three-word shingles, and the one to keep."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), words=3, percent=85)
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of 150 per cent of the corpus takes from every document."""
+    return mix_sources(read_table(spark, tables_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are.
+
+    The copy's second half comes from the next document by id, so its likeness to the original
+    lies between that of equal texts and that of strangers, which ``near_next`` shows.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", text.alias("text"))
+    docs = with_next(docs.withColumn("own", fingerprint(F.col("text"))), ["text", "own"])
+    n = F.length("text")
+    half = F.floor(n / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next.text", F.lit(1), half))
+    return (
+        docs.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "own", F.col("next.own").alias("following"))
+        .withColumn("changed", fingerprint(F.col("edited")))
+        .select(
+            "doc_id",
+            "n_chars",
+            F.sha2("edited", 256).alias("edited_sha256"),
+            as_text(F.col("own")).alias("fingerprint"),
+            as_text(F.col("changed")).alias("edited_fingerprint"),
+            resemblance(F.col("own"), F.col("changed")).alias("near_edited"),
+            resemblance(F.col("own"), F.col("following")).alias("near_next"),
+        )
+    )
