@@ -13,6 +13,7 @@ from .language_id import language_of, train_language_filters
 from .mixing import mix_sources
 from .near_duplicates import near_duplicates
 from .packing import pack_documents
+from .repeated_passages import without_repeats
 from .tokens import token_count
 from .toxicity import toxicity_of, train_toxicity
 
@@ -105,3 +106,9 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
             resemblance(F.col("own"), F.col("following")).alias("near_next"),
         )
     )
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages of 100 bytes that occur earlier are removed."""
+    left = without_repeats(read_table(spark, tables_dir, "documents"), length=100)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
