@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from ..session import read_table
 from .fingerprints import as_text, fingerprint, resemblance, with_next
 from .language_id import language_of, train_language_filters
+from .line_dedup import without_repeated_lines
 from .mixing import mix_sources
 from .near_duplicates import near_duplicates
+from .nearest_neighbours import nearest
 from .packing import pack_documents
 from .repeated_passages import without_repeats
 from .tokens import token_count
@@ -112,3 +114,14 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of every document once passages of 100 bytes that occur earlier are removed."""
     left = without_repeats(read_table(spark, tables_dir, "documents"), length=100)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    return nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without lines that occur earlier in the corpus, give or take one edit."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return without_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
