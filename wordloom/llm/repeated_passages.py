@@ -144,11 +144,11 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """``(doc_id, spans)``: the byte ranges of each document that occur earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or further ahead in the same one.
-    Ranges are structs of ``start`` and ``end`` that may overlap.
+    Ranges are structs of ``start`` and ``end`` that may overlap. ``docs`` has just ``doc_id``,
+    never null, and ``text``.
     """
     ensure_workers_can_import(docs.sparkSession)
     checkpoint_root(docs.sparkSession)
-    docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     same_anchor = Window.partitionBy("anchor")
     in_order = same_anchor.orderBy("content", "doc_id", "start")
     marked = (
@@ -165,7 +165,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         for pdf in batches:
             rows = []
             for doc_id, text, units in zip(pdf["doc_id"], pdf["text"], pdf["units"]):
-                data = text.encode()
+                data = (text or "").encode()
                 rows += [(u["anchor"], doc_id, u["start"], data[u["start"] : u["start"] + u["windows"] + length - 1]) for u in units]
             yield pd.DataFrame(rows, columns=["anchor", "doc_id", "start", "bytes"])
 
@@ -182,7 +182,10 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     is empty. Rows that repeat a ``doc_id`` must repeat its text and share its result. Rows
     without an id are returned whole.
     """
-    spans = repeated_spans(docs, length)
+    docs = docs.select("doc_id", "text")
+    with_id = docs.where("doc_id is not null")  # shuffled once, for the units' text and for the cut
+    marked = with_id.join(repeated_spans(with_id, length), "doc_id", "left")
+    without_id = docs.where("doc_id is null").withColumn("spans", F.lit(None).cast(marked.schema["spans"].dataType))
 
     def cut(batches):
         for batch in batches:
@@ -203,4 +206,4 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)], names=names)
 
     schema = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
-    return docs.select("doc_id", "text").join(spans, "doc_id", "left").mapInArrow(cut, schema)
+    return marked.union(without_id).mapInArrow(cut, schema)
