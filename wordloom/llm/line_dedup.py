@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..session import checkpoint_root
+from .prefilter import may_match
 
 _GROUP = 32
 _SHORT = 4
@@ -57,17 +58,27 @@ def _characters(text: Column) -> Column:
     return F.filter(F.split(text, ""), lambda c: c != "")
 
 
-def _halves(rest: Column, longer: Column, key: Column) -> Column:
-    """Both ways to go on from lines that agree under ``key`` up to ``rest``: one half of it joins
-    the key and the other one is what is left. ``longer`` is 1 for lines looked up among shorter ones."""
+def _halves(rest: Column, longer: Column, key: Column) -> list[tuple[Column, Column]]:
+    """Both ways to go on from lines that agree under ``key`` up to ``rest``: a new key that one half
+    of it joins, and the other half. ``longer`` is 1 for lines looked up among shorter ones."""
     length = F.length(rest) - longer
     first = F.floor(length / 2).cast("int")
     second = length - first
     head, tail = F.substring(rest, F.lit(1), first), F.substring(rest, F.length(rest) - second + 1, second)
-    return F.array(
-        F.struct(F.xxhash64(key, F.lit(1), head).alias("key"), F.substring(rest, first + 1, F.length(rest)).alias("rest")),
-        F.struct(F.xxhash64(key, F.lit(2), tail).alias("key"), F.substring(rest, F.lit(1), F.length(rest) - second).alias("rest")),
-    )
+    return [
+        (F.xxhash64(key, F.lit(1), head), F.substring(rest, first + 1, F.length(rest))),
+        (F.xxhash64(key, F.lit(2), tail), F.substring(rest, F.lit(1), F.length(rest) - second)),
+    ]
+
+
+def _begin(text: Column, longer: int) -> list[tuple[Column, Column]]:
+    """The halves of a whole line, looked up among lines with ``longer`` characters less."""
+    return _halves(text, F.lit(longer), F.xxhash64(F.length(text) - longer))
+
+
+def segment_keys(text: Column) -> Column:
+    """Struct of a line's four segment keys, two for its own length and two for the length below."""
+    return F.struct(*[key.alias(f"key{longer}{half}") for longer in (0, 1) for half, (key, _) in enumerate(_begin(text, longer))])
 
 
 def _shared(rows: DataFrame) -> DataFrame:
@@ -81,16 +92,19 @@ def _shared(rows: DataFrame) -> DataFrame:
     )
 
 
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of ids of different lines within one edit, from distinct lines (``line``, ``text``)."""
-    sides = F.explode(F.array(F.lit(0), F.lit(1))).alias("longer")
-    begun = lines.select("line", "text", sides)
-    start = F.xxhash64(F.length("text") - F.col("longer"))
-    keys = F.transform(_halves(F.col("text"), F.col("longer"), start), lambda h: h["key"])
-    hits = _shared(begun.select("line", "longer", F.posexplode(keys).alias("half", "key"))).checkpoint()
-    texts = lines.join(hits.select("line").distinct(), "line", "left_semi")
-    half = _halves(F.col("text"), F.col("longer"), start)[F.col("half")]
-    rows = hits.join(texts, "line").select("line", "longer", "key", "n", half["rest"].alias("rest"))
+def similar_lines(keys: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of ids of different lines within one edit.
+
+    ``keys`` has one row per line, ``line`` and its ``segment_keys``. ``texts`` has ``line`` and
+    ``text`` and may repeat lines; only lines that share a segment are taken from it.
+    """
+    sides = [(longer, half) for longer in (0, 1) for half in (0, 1)]
+    probes = [F.struct(F.lit(x).alias("longer"), F.lit(h).alias("half"), F.col(f"key{x}{h}").alias("key")) for x, h in sides]
+    hits = _shared(keys.select("line", F.inline(F.array(*probes)))).checkpoint()
+    lines = hits.select("line").distinct()
+    known = may_match(texts, "line", lines).dropDuplicates(["line"])
+    rest = F.coalesce(*[F.when((F.col("longer") == x) & (F.col("half") == h), _begin(F.col("text"), x)[h][1]) for x, h in sides])
+    rows = hits.join(known, "line").select("line", "longer", "key", "n", rest.alias("rest"))
     found = []
     while True:
         rows = rows.checkpoint()
@@ -102,8 +116,8 @@ def similar_lines(lines: DataFrame) -> DataFrame:
         many = rows.where(~few)
         if many.isEmpty():
             break
-        parts = F.explode(_halves(F.col("rest"), F.col("longer"), F.col("key"))).alias("part")
-        rows = _shared(many.select("line", "longer", parts).select("line", "longer", "part.key", "part.rest"))
+        parts = [F.struct(k.alias("key"), r.alias("rest")) for k, r in _halves(F.col("rest"), F.col("longer"), F.col("key"))]
+        rows = _shared(many.select("line", "longer", F.inline(F.array(*parts))))
     links = found[0]
     for more in found[1:]:
         links = links.union(more)
@@ -129,9 +143,10 @@ def without_repeated_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
         .withColumn("line", F.xxhash64("text"))
     )
     place = F.struct("doc_id", "at")
-    firsts = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")).checkpoint()
-    distinct = lines.join(firsts.select("line", "first.*"), ["line", "doc_id", "at"], "left_semi").dropDuplicates(["line"])
-    links = similar_lines(distinct.select("line", "text")).checkpoint()
+    keyed = lines.select("line", place.alias("place"), segment_keys(F.col("text")).alias("keys")).select("line", "place", "keys.*")
+    of_line = [F.first(c).alias(c) for c in keyed.columns[2:]]
+    firsts = keyed.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n"), *of_line).checkpoint()
+    links = similar_lines(firsts, lines.select("line", "text")).checkpoint()
     both = links.union(links.select("b", "a")).toDF("line", "other")
     earlier = (
         both.join(firsts.select("line", "first"), "line")
