@@ -3,12 +3,13 @@
 1. Every document becomes a set of word shingles, a MinHash sample of it, a few band keys and
    an odd sketch: each sampled value flips one bit of a short bitmap, so that the bits in which
    two bitmaps differ tell how many samples differ. At high similarity this is more exact than
-   comparing a few samples, and costs four words.
+   comparing a few samples, and costs eight words.
 2. Documents with equal sets are joined at once; one of them stands for all.
-3. Within the documents that share a band key, a maximum spanning forest over the sketches'
-   estimates gives at most one link per document instead of all pairs. Links are confirmed on
+3. Within the documents that share a band key, the sketches' estimates choose at most one link
+   per document, to an early or to the most similar one, instead of all pairs. Links are confirmed on
    the full sets.
-4. Pairs that still look similar but lie in different components are then confirmed as well.
+4. Where such documents still lie in different components, finer sketches pick the pairs that may
+   be linked all the same, and these are confirmed as well.
 """
 
 from __future__ import annotations
@@ -22,38 +23,43 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root, ensure_workers_can_import
 from .char_grams import mix
 from .components import connected_components
+from .prefilter import may_match
 from .shingles import shingle_sets
 
 BANDS, ROWS = 24, 6
-SAMPLES = BANDS * ROWS
-SKETCH_WORDS = 4
-_MARGIN = 0.15
+SAMPLES_PER_WORD = 36  # sampled values for each 64 bits of an odd sketch
+COARSE, FINE = 8, 32  # words of the sketches that find links, and of those that settle doubtful pairs
+# Four standard deviations of what each sketch says about a pair at the threshold.
+_MARGIN = {COARSE: 0.1, FINE: 0.05}
+_CLEAR = 0.03
 _BLOCK = 1024
-_SEEDS = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407))
-_FACTOR, _SHIFT = _SEEDS[:SAMPLES] | np.uint64(1), _SEEDS[SAMPLES:]
+_SEEDS = mix(np.arange(1, 2 * FINE * SAMPLES_PER_WORD + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407)).reshape(2, -1)
+_FACTOR, _SHIFT = _SEEDS[0] | np.uint64(1), _SEEDS[1]
 
 
-def min_hashes(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of the set under each of the hash functions."""
-    lowest = np.full(SAMPLES, 2**64 - 1, np.uint64)
-    for at in range(0, len(shingles), 2048):
-        part = shingles[at : at + 2048, None] * _FACTOR + _SHIFT
+def min_hashes(shingles: np.ndarray, words: int) -> np.ndarray:
+    """The smallest value of the set under each of the hash functions for a sketch of ``words`` words."""
+    n = words * SAMPLES_PER_WORD
+    lowest = np.full(n, 2**64 - 1, np.uint64)
+    for at in range(0, len(shingles), 1024):
+        part = shingles[at : at + 1024, None] * _FACTOR[:n] + _SHIFT[:n]
         np.minimum(lowest, part.min(axis=0), out=lowest)
     return lowest
 
 
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
     """A bitmap in which every sampled value flips the bit it hashes to."""
-    bit = mix(samples ^ _SHIFT) >> np.uint64(56)
-    odd = np.bincount(bit.astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    size = 64 * (len(samples) // SAMPLES_PER_WORD)
+    bit = mix(samples ^ _SHIFT[: len(samples)]) % np.uint64(size)
+    odd = np.bincount(bit.astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
 
 
-def similarity(differing_bits: np.ndarray) -> np.ndarray:
+def similarity(differing_bits: np.ndarray, words: int) -> np.ndarray:
     """The Jaccard similarity that explains so many differing bits of two odd sketches."""
-    size = 64 * SKETCH_WORDS
+    size = 64 * words
     share = np.minimum(2 * differing_bits / size, 1 - 1 / size)
-    return 1 + size / (4 * SAMPLES) * np.log(1 - share)
+    return 1 + size / (4 * words * SAMPLES_PER_WORD) * np.log(1 - share)
 
 
 def _describe(docs: DataFrame, words: int) -> DataFrame:
@@ -69,9 +75,9 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
                 if not len(own):
                     rows.append((doc_id, 0, None, None, None, None))
                     continue
-                samples = min_hashes(own)
+                samples = min_hashes(own, COARSE)
                 band = np.arange(BANDS, dtype=np.uint64)
-                for row in samples.reshape(BANDS, ROWS).T:
+                for row in samples[: BANDS * ROWS].reshape(BANDS, ROWS).T:
                     band = mix(band * np.uint64(0x9E3779B97F4A7C15) + row)
                 keys = [int(x) for x in np.array([own.sum(), np.bitwise_xor.reduce(mix(own))], np.uint64).view(np.int64)]
                 rows.append((doc_id, len(own), *keys, band.view(np.int64), odd_sketch(samples).view(np.int64)))
@@ -102,7 +108,7 @@ def _bucket_members(described: DataFrame) -> DataFrame:
 def _candidates(members: DataFrame, floor: float, across: bool) -> DataFrame:
     """Pairs ``(a, b)`` of documents in one group that may be as similar as ``floor``.
 
-    By default the maximum spanning forest of each group; with ``across``, all pairs whose
+    By default the links that hold each group together; with ``across``, all pairs whose
     documents have different values in ``component``.
     """
     key = ["bucket", "low", "high"]
@@ -133,21 +139,34 @@ def _candidates(members: DataFrame, floor: float, across: bool) -> DataFrame:
 
 
 def _estimates(sketches: np.ndarray, i: int) -> np.ndarray:
-    return similarity(np.bitwise_count(sketches ^ sketches[i]).sum(axis=1))
+    return similarity(np.bitwise_count(sketches ^ sketches[i]).sum(axis=1), sketches.shape[1])
 
 
 def _forest(sketches: np.ndarray, base: int, floor: float) -> list[tuple[int, int]]:
-    """A maximum spanning forest, grown from one member after the other."""
-    n, at, links = len(sketches), 0, []
-    best, parent, outside = np.full(n, -np.inf), np.zeros(n, np.int64), np.ones(n, bool)
-    for _ in range(n - 1):
+    """Links that hold similar members together, one per member at most.
+
+    Members that are clearly similar to an earlier one link to the earliest such, so different
+    groups with the same documents find the same links. The others, as leaders, are joined by a
+    maximum spanning forest, grown from one to the next.
+    """
+    links, leaders, outside = [], [], np.ones(len(sketches), bool)
+    while outside.any():
+        leader = int(outside.argmax())
+        leaders.append(leader)
+        outside[leader] = False
+        close = np.flatnonzero(outside & (_estimates(sketches, leader) >= floor + _MARGIN[COARSE] + _CLEAR))
+        links += [(base + leader, base + int(i)) for i in close]
+        outside[close] = False
+    own, at = sketches[leaders], 0
+    best, parent, outside = np.full(len(own), -np.inf), np.zeros(len(own), np.int64), np.ones(len(own), bool)
+    for _ in range(len(own) - 1):
         outside[at] = False
-        near = _estimates(sketches, at)
+        near = _estimates(own, at)
         closer = near > best
         best[closer], parent[closer] = near[closer], at
         at = int(np.where(outside, best, -np.inf).argmax())
         if best[at] >= floor:
-            links.append((base + int(parent[at]), base + at))
+            links.append((base + leaders[parent[at]], base + leaders[at]))
     return links
 
 
@@ -161,6 +180,22 @@ def _crossing(sketches: np.ndarray, component: np.ndarray, base: int, floor: flo
     return links
 
 
+def _in_doubt(members: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The members of groups that hold several components, with fine sketches."""
+    key = ["bucket", "low", "high"]
+    several = members.groupBy(*key).agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    members = members.drop("sketch").join(several.select(*key), key, "left_semi").checkpoint()
+
+    def sketch(batches):
+        for batch in batches:
+            own = [odd_sketch(min_hashes(s, FINE)).view(np.int64) for s in shingle_sets(batch.column(1), words)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.list_(pa.int64()))], names=["doc_id", "sketch"])
+
+    wanted = members.select("doc_id").distinct()
+    texts = may_match(docs.select("doc_id", "text"), "doc_id", wanted).join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return members.join(texts.mapInArrow(sketch, "doc_id long, sketch array<long>"), "doc_id")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are at least ``percent`` per cent similar."""
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -170,7 +205,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
             sets = [own.tobytes() for own in shingle_sets(batch.column(1), words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
 
-    sets = docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").mapInArrow(as_sets, "doc_id long, shingles binary")
+    sets = may_match(docs.select("doc_id", "text"), "doc_id", involved).join(involved, "doc_id", "left_semi").mapInArrow(as_sets, "doc_id long, shingles binary")
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -205,12 +240,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     distinct = with_words.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     members = _bucket_members(distinct)
-    floor = percent / 100 - _MARGIN
-    links = _confirmed(_candidates(members, floor, across=False).checkpoint(), docs, words, percent).checkpoint()
+    floor = percent / 100
+    links = _confirmed(_candidates(members, floor - _MARGIN[COARSE], across=False).checkpoint(), docs, words, percent).checkpoint()
     found = connected_components(links)
     component = F.coalesce("component", "doc_id").alias("component")
     labelled = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(*members.columns, component)
-    more = _candidates(labelled, floor, across=True).checkpoint()
+    more = _candidates(_in_doubt(labelled, docs, words), floor - _MARGIN[FINE], across=True).checkpoint()
     if not more.isEmpty():
         links = links.union(_confirmed(more, docs, words, percent))
     components = connected_components(links.union(equal)).withColumnRenamed("node", "doc_id")
