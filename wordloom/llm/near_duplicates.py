@@ -24,7 +24,7 @@ from ..session import checkpoint_root, ensure_workers_can_import
 from .char_grams import mix
 from .components import connected_components
 from .prefilter import may_match
-from .shingles import shingle_sets
+from .shingles import shingle_sets, slices
 
 BANDS, ROWS = 24, 6
 SAMPLES_PER_WORD = 36  # sampled values for each 64 bits of an odd sketch
@@ -69,7 +69,7 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
     )
 
     def describe(batches):
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, own in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), words)):
                 if not len(own):
@@ -187,7 +187,7 @@ def _in_doubt(members: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     members = members.drop("sketch").join(several.select(*key), key, "left_semi").checkpoint()
 
     def sketch(batches):
-        for batch in batches:
+        for batch in slices(batches):
             own = [odd_sketch(min_hashes(s, FINE)).view(np.int64) for s in shingle_sets(batch.column(1), words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.list_(pa.int64()))], names=["doc_id", "sketch"])
 
@@ -201,7 +201,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
     def as_sets(batches):
-        for batch in batches:
+        for batch in slices(batches):
             sets = [own.tobytes() for own in shingle_sets(batch.column(1), words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
 

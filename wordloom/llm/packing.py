@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from .shingles import slices
 from .tokens import balanced, shared_encoder
 
 SCHEMA = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
@@ -112,14 +113,14 @@ def pack_documents(
                     for piece, (at, to) in enumerate(zip(cuts, cuts[1:])):
                         yield from packer.add((doc_id, piece, at, to - at, ids[4 * at : 4 * to]), to - at)
 
-        for batch in batches:
+        for batch in slices(batches):
             yield from _batches(placed(batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]))
         yield from _batches(packer.pack())
 
     return docs.select("doc_id", "text").mapInArrow(pack, SCHEMA)
 
 
-def _batches(rows: Iterator[tuple], size: int = 4096) -> Iterator[pa.RecordBatch]:
+def _batches(rows: Iterator[tuple], size: int = 1024) -> Iterator[pa.RecordBatch]:
     held = []
     for row in rows:
         held.append(row)

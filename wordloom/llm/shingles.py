@@ -6,6 +6,8 @@ count as a-z. Everything works on the UTF-8 bytes of a whole Arrow column.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -18,6 +20,13 @@ _BASE = 0x9E3779B97F4A7C15
 _SLICE = 1 << 20
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Arrow batches in smaller steps, so that working memory follows these and not the batch."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def utf8_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the ``n + 1`` places where its values begin and end."""
     if column.null_count:

@@ -28,8 +28,8 @@ _REMEMBERED = 300_000
 class Encoder:
     """Encodes texts with the ``tokenizers`` (.json) or ``sentencepiece`` (.model) library.
 
-    ``value`` turns the ids of a part of a text into what is wanted (such as their number),
-    ``join`` puts the values of a text's parts together. No special tokens are added; special
+    ``value`` turns the ids of a part of a text, as bytes of unsigned 32-bit numbers, into what is
+    wanted (such as their number), ``join`` puts the values of a text's parts together. No special tokens are added; special
     strings inside a text are treated as the library does by default.
     """
 
@@ -63,7 +63,7 @@ class Encoder:
 
     def __call__(self, texts: Sequence[str]) -> list:
         if not self.cuts:
-            return [self.join([self.value(np.asarray(ids, "<u4"))]) for ids in self.encode_whole(texts)]
+            return [self.join([self.value(_as_bytes(ids))]) for ids in self.encode_whole(texts)]
         parts = [_BOUNDARY.split(t) if _SPACES.search(t) else _words(t) for t in texts]
         if len(self.memory) > _REMEMBERED:
             self.memory.clear()
@@ -72,19 +72,21 @@ class Encoder:
         return [self.join(map(known, own)) for own in parts]
 
     def _learn(self, parts: set[str]) -> None:
-        """Encode parts that begin with a space as one text, and the others one by one."""
-        spaced = [p for p in parts if p[:1] == " " and not p[1:2].isspace() and not p[-1:].isspace()]
+        """Encode parts that begin with a single space as one text, and the others one by one."""
+        spaced = [p for p in parts if p[:1] == " " and not p[1:2].isspace()]
         first = list(parts.difference(spaced))
         for part, ids in zip(first, self.encode_whole(first)):
-            self.memory[part] = self.value(np.asarray(ids, "<u4"))
+            self.memory[part] = self.value(_as_bytes(ids))
         for at in range(0, len(spaced), 20_000):
             group = spaced[at : at + 20_000]
             encoded = self.tokenizer.encode("".join(group), add_special_tokens=False)
-            ids = np.asarray(encoded.ids, "<u4")
-            starts = np.cumsum([0, *map(len, group)])
-            cuts = np.searchsorted(np.fromiter((o[0] for o in encoded.offsets), np.int64, len(ids)), starts)
-            for part, a, b in zip(group, cuts, cuts[1:]):
-                self.memory[part] = self.value(ids[a:b])
+            ids, begins = _as_bytes(encoded.ids), [begin for begin, _ in encoded.offsets]
+            cuts = (4 * np.searchsorted(begins, np.cumsum([0, *map(len, group)]))).tolist()
+            self.memory.update(zip(group, [self.value(ids[a:b]) for a, b in zip(cuts, cuts[1:])]))
+
+
+def _as_bytes(ids: Sequence[int]) -> bytes:
+    return np.asarray(ids, "<u4").tobytes()
 
 
 def _words(text: str) -> list[str]:
@@ -107,7 +109,7 @@ def balanced(texts: Sequence[str], size: int = 1 << 20) -> Iterator[tuple[int, i
 @functools.lru_cache(maxsize=2)
 def _encoder(kind: str, content: bytes, counts: bool) -> Encoder:
     """One per Python worker, so that what it remembers serves all of the worker's tasks."""
-    return Encoder(kind, content, len, sum) if counts else Encoder(kind, content, np.ndarray.tobytes, b"".join)
+    return Encoder(kind, content, lambda ids: len(ids) // 4, sum) if counts else Encoder(kind, content, bytes, b"".join)
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str, counts: bool) -> Callable[[], Encoder]:
