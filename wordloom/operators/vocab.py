@@ -26,13 +26,11 @@ def frequency_vocab(
     token_col: str = "token",
     min_freq: int = 2,
     specials: Sequence[str] = ("<unk>", "<pad>"),
-    max_size: int | None = None,
 ) -> DataFrame:
     """``(token, id, freq)``: specials first (freq 0), then tokens seen at least
     ``min_freq`` times by falling frequency, then ascending token (code point order).
 
-    ``max_size`` keeps only the first ``max_size`` non-special entries. A token equal
-    to a special keeps the special's row only.
+    A token equal to a special keeps the special's row only.
     """
     counts = (
         tokens.groupBy(F.col(token_col).alias(token_col))
@@ -40,8 +38,6 @@ def frequency_vocab(
         .where((F.col("freq") >= min_freq) & ~F.col(token_col).isin(list(specials)))
     )
     ranked = with_global_rank(range_sorted(counts, [F.col("freq").desc(), F.col(token_col).asc()]), "_r")
-    if max_size is not None:
-        ranked = ranked.where(F.col("_r") < max_size)
     body = ranked.select(token_col, (F.col("_r") + len(specials)).cast("int").alias("id"), "freq")
     return _specials(tokens.sparkSession, specials, token_col).unionByName(body)
 
@@ -58,10 +54,3 @@ def first_seen_vocab(occurrences: DataFrame, token_col: str = "token", order_col
     )
     ranked = with_global_rank(range_sorted(firsts, ["_first"]), "_r")
     return ranked.select(token_col, F.col("_r").cast("int").alias("id"), "freq")
-
-
-def append_token(vocab: DataFrame, token: str, token_col: str = "token") -> DataFrame:
-    """Append ``token`` with the next free id (the vocabulary size), freq 0."""
-    size = vocab.count()
-    extra = vocab.sparkSession.createDataFrame([(token, size, 0)], f"{token_col} string, id int, freq long")
-    return vocab.select(token_col, "id", "freq").unionByName(extra)

@@ -26,7 +26,6 @@ from pyspark.sql.types import (
 from ..functions.tags import EOS, PAD, UNK
 from ..functions.text import detokenize_piece, has_text, lowercase_tokens, tokenize_text
 from ..models import lstm
-from ..operators.lookup import lookup_join
 from ..session import ensure_workers_can_import, read_table, work_dir
 from ..sources.checkpoints import SavedModel, saved_model
 from . import csv_tagging, language_model_data, treebank_jobs
@@ -154,9 +153,7 @@ def tag_tokens(
 
 
 def _treebank_split(spark: SparkSession, tables_dir: str, split: str | None) -> DataFrame:
-    s = treebank_jobs.treebank_sentences(spark, tables_dir)
-    if split is not None:
-        s = s.where(F.col("split") == split)
+    s = treebank_jobs.treebank_sentences(spark, tables_dir, *([split] if split else []))
     return s.select("split", "file", "first_line_no", lowercase_tokens(F.col("words")).alias("words"), "ptbtags")
 
 
@@ -296,7 +293,7 @@ def unknown_words(requests: DataFrame, vocab_words: DataFrame) -> DataFrame:
         "request_id", F.explode(lowercase_tokens(F.col("tokens"))).alias("token")
     )
     known = vocab_words.where(F.col("token") != UNK).select("token").distinct()
-    unknown = lookup_join(toks, known, "token", "left_anti")
+    unknown = toks.join(known, "token", "left_anti")
     return unknown.groupBy("token").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("request_id").alias("requests")
     )
@@ -319,7 +316,7 @@ def _test_windows(spark, tables_dir, model: SavedModel, lanes: int, seq_length:
     vocab = model.words.select(F.col("token").alias("word"), F.col("id").alias("_id"))
     unk = model.words.where(F.col("token") == UNK).select("id").first()
     unk_id = int(unk["id"]) if unk else 0
-    enc = lookup_join(occ, vocab, "word").select("gpos", F.coalesce("_id", F.lit(unk_id)).alias("token_id"))
+    enc = occ.join(vocab, "word", "left").select("gpos", F.coalesce("_id", F.lit(unk_id)).alias("token_id"))
     return language_model_data.windows_of(language_model_data.lanes_of(enc, lanes), seq_length)
 
 
@@ -437,7 +434,7 @@ def generate_text_batch(
 ) -> DataFrame:
     """Many independent samples from the saved language model, one per sample id."""
     model = saved_model(spark, tables_dir, ckpt_id)
-    ids = spark.range(0, samples, numPartitions=max(1, min(samples // 64, 1000))).select(F.col("id").alias("sample_id"))
+    ids = spark.range(0, samples, numPartitions=max(1, samples // 64)).select(F.col("id").alias("sample_id"))
     return generate_samples(spark, model, ids, n_words, seed)
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ..functions.tags import PAD, UNK
 from ..functions.text import lowercase_tokens
-from ..operators.lookup import lookup_join
 from ..operators.ordering import range_sorted, with_global_rank
 from ..operators.vocab import frequency_vocab
 from ..session import read_table, work_dir
@@ -23,9 +22,13 @@ WORD_PAD_ID = 1
 TAG_PAD_ID = 0
 
 
-def treebank_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Well-formed treebank sentences ``(split, file, first_line_no, words, udtags, ptbtags)``."""
-    return well_formed(parse_treebank(read_table(spark, tables_dir, "treebank_lines")))
+def treebank_sentences(spark: SparkSession, tables_dir: str, *splits: str) -> DataFrame:
+    """Well-formed treebank sentences ``(split, file, first_line_no, words, udtags, ptbtags)``.
+
+    With ``splits``, only their lines are read; a file belongs to one split.
+    """
+    lines = read_table(spark, tables_dir, "treebank_lines")
+    return well_formed(parse_treebank(lines.where(F.col("split").isin(*splits)) if splits else lines))
 
 
 def load_treebank(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,12 +68,12 @@ def fine_tag_vocabulary(sentences: DataFrame) -> DataFrame:
 
 def frequency_vocabulary(spark: SparkSession, tables_dir: str, min_freq: int = 2) -> DataFrame:
     """Lower-cased train words seen at least twice, after <unk> and <pad>."""
-    return word_vocabulary(treebank_sentences(spark, tables_dir), min_freq)
+    return word_vocabulary(treebank_sentences(spark, tables_dir, "train"), min_freq)
 
 
 def tag_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fine-tag label ids by train frequency, <pad> first."""
-    return fine_tag_vocabulary(treebank_sentences(spark, tables_dir))
+    return fine_tag_vocabulary(treebank_sentences(spark, tables_dir, "train"))
 
 
 def sentence_tokens(sentences: DataFrame) -> DataFrame:
@@ -91,13 +94,13 @@ def encode_treebank_tokens(tokens: DataFrame, words: DataFrame, tags: DataFrame)
     """Attach ``word_id`` (missing words take <unk> = 0) and ``tag_id`` (null when unknown)."""
     w = words.select(F.col("token").alias("word"), F.col("id").alias("word_id"))
     t = tags.select("tag", F.col("id").alias("tag_id"))
-    joined = lookup_join(lookup_join(tokens, w, "word"), t, "tag")
+    joined = tokens.join(w, "word", "left").join(t, "tag", "left")
     return joined.withColumn("word_id", F.coalesce("word_id", F.lit(0)))
 
 
 def flatten_treebank_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train sentences as one row per token with word and fine-tag ids; no padding rows."""
-    sentences = treebank_sentences(spark, tables_dir).persist()
+    sentences = treebank_sentences(spark, tables_dir, "train").persist()
     words, tags = word_vocabulary(sentences), fine_tag_vocabulary(sentences)
     tokens = sentence_tokens(sentences.where(F.col("split") == "train"))
     return encode_treebank_tokens(tokens, words, tags).select(
@@ -140,7 +143,7 @@ def pad_batches(spark: SparkSession, tables_dir: str, batch_size: int = BATCH_SI
     their numbers). The batch maximum is a window over one batch (at most
     ``batch_size`` rows), so no group is unbounded.
     """
-    sentences = treebank_sentences(spark, tables_dir).persist()
+    sentences = treebank_sentences(spark, tables_dir, "train", "valid").persist()
     words, tags = word_vocabulary(sentences), fine_tag_vocabulary(sentences)
     batched = assign_length_buckets(sentences.where(F.col("split") == split), batch_size)
     tokens = encode_treebank_tokens(sentence_tokens(batched), words, tags)
@@ -214,7 +217,7 @@ def vocabulary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     vocab = word_vocabulary(sentences).where(F.col("id") >= 2).select(
         F.col("token").alias("word"), F.lit(True).alias("_known")
     )
-    tokens = lookup_join(sentence_tokens(sentences).select("split", "word"), vocab, "word")
+    tokens = sentence_tokens(sentences).select("split", "word").join(vocab, "word", "left")
     known = F.coalesce(F.col("_known"), F.lit(False))
     per_word = tokens.groupBy("split", "word").agg(F.count(F.lit(1)).alias("n"), F.max(known).alias("k"))
     return per_word.groupBy("split").agg(
@@ -298,7 +301,7 @@ def seeded_normal_vector(token, seed: int, dim: int):
 
 def align_vectors(vocab: DataFrame, vectors: DataFrame, seed: int = 0, dim: int = 100) -> DataFrame:
     """Each vocabulary id's vector: zeros for <pad>, the pretrained one, or seeded normal values."""
-    joined = lookup_join(vocab.select("token", "id"), vectors.select("token", F.col("vector").alias("_v")), "token")
+    joined = vocab.select("token", "id").join(vectors.select("token", F.col("vector").alias("_v")), "token", "left")
     source = (
         F.when(F.col("token") == PAD, F.lit("zero"))
         .when(F.col("_v").isNotNull(), F.lit("pretrained"))
@@ -320,24 +323,24 @@ def align_pretrained_vectors(spark: SparkSession, tables_dir: str, seed: int = 0
 
 def embed_tokens(spark: SparkSession, tables_dir: str, seed: int = 0, dim: int = 100) -> DataFrame:
     """Every train token with the aligned vector of its word id."""
-    sentences = treebank_sentences(spark, tables_dir).persist()
+    sentences = treebank_sentences(spark, tables_dir, "train").persist()
     words, tags = word_vocabulary(sentences), fine_tag_vocabulary(sentences)
     tokens = encode_treebank_tokens(sentence_tokens(sentences.where(F.col("split") == "train")), words, tags)
     vectors = align_vectors(words, word_vectors(spark, tables_dir, dim), seed, dim).select(
         F.col("id").alias("word_id"), "vector"
     )
-    return lookup_join(tokens, vectors, "word_id").select("file", "first_line_no", "pos", "word_id", "vector")
+    return tokens.join(vectors, "word_id", "left").select("file", "first_line_no", "pos", "word_id", "vector")
 
 
 def vector_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of vocabulary words, and of train tokens, that have a pretrained vector."""
-    sentences = treebank_sentences(spark, tables_dir).persist()
+    sentences = treebank_sentences(spark, tables_dir, "train").persist()
     vocab = word_vocabulary(sentences).where(F.col("id") >= 2).select(F.col("token").alias("word"))
     has_vec = word_vectors(spark, tables_dir).select(F.col("token").alias("word"), F.lit(True).alias("_v"))
-    vocab_flag = lookup_join(vocab, has_vec, "word").select("word", F.coalesce("_v", F.lit(False)).alias("hv"))
+    vocab_flag = vocab.join(has_vec, "word", "left").select("word", F.coalesce("_v", F.lit(False)).alias("hv"))
     words = vocab_flag.agg(F.count(F.lit(1)).alias("vocab_words"), F.count_if("hv").alias("with_vector"))
     train = sentence_tokens(sentences.where(F.col("split") == "train")).select("word")
-    tok = lookup_join(train, vocab_flag.where("hv").select("word", "hv"), "word").agg(
+    tok = train.join(vocab_flag.where("hv").select("word", "hv"), "word", "left").agg(
         F.count(F.lit(1)).alias("train_tokens"), F.count_if(F.coalesce("hv", F.lit(False))).alias("tokens_with_vector")
     )
     w, t = words.first(), tok.first()
@@ -361,7 +364,7 @@ def tag_ambiguity(spark: SparkSession, tables_dir: str) -> DataFrame:
     These are the words a context-free tagger must get wrong some of the time; the
     share of their tokens bounds what reading words alone can reach.
     """
-    tokens = sentence_tokens(treebank_sentences(spark, tables_dir).where(F.col("split") == "train"))
+    tokens = sentence_tokens(treebank_sentences(spark, tables_dir, "train").where(F.col("split") == "train"))
     per_tag = tokens.groupBy("word", "tag").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_tag.groupBy("word")

@@ -25,7 +25,7 @@ def segment_lines(lines: DataFrame, num_partitions: int | None = None) -> DataFr
     start of a file) and ``fields`` (the line split on tab, trailing empty fields kept).
     """
     cleaned = lines.select(
-        "split", "file", "line_no", F.regexp_replace("line", "\r$", "").alias("line")
+        "split", "file", "line_no", F.regexp_replace("line", r"\r\z", "").alias("line")
     )
     marked = cleaned.withColumn(
         "_mark",

@@ -63,7 +63,7 @@ def _new_requests(spark: SparkSession, batch: DataFrame, seen_path: str, batch_i
     """
     fresh = batch.dropDuplicates(["request_id"])
     if _exists(spark, seen_path):
-        seen = spark.read.parquet(seen_path).where(F.col("batch_id") < batch_id).select("request_id")
+        seen = spark.read.schema("request_id long, batch_id long").parquet(seen_path).where(F.col("batch_id") < batch_id).select("request_id")
         fresh = fresh.join(seen, "request_id", "left_anti")
     return fresh
 

@@ -123,7 +123,7 @@ def clip_global_norm(grads: dict, max_norm: float | None) -> dict:
         return grads
     total = np.sqrt(sum(float((g * g).sum()) for g in grads.values()))
     if total > max_norm:
-        scale = max_norm / (total + 1e-6)
+        scale = float(max_norm / (total + 1e-6))
         return {k: g * scale for k, g in grads.items()}
     return grads
 
