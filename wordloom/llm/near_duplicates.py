@@ -8,8 +8,9 @@
 3. Within the documents that share a band key, the sketches' estimates choose at most one link
    per document, to an early or to the most similar one, instead of all pairs. Links are confirmed on
    the full sets.
-4. Where such documents still lie in different components, finer sketches pick the pairs that may
-   be linked all the same, and these are confirmed as well.
+4. Where such documents still lie in different components, their full sets meet in the same groups.
+   Pairs that the sketches leave open are compared there, and a group returns only the links that
+   join components, never its pairs.
 """
 
 from __future__ import annotations
@@ -28,38 +29,45 @@ from .shingles import shingle_sets, slices
 
 BANDS, ROWS = 24, 6
 SAMPLES_PER_WORD = 36  # sampled values for each 64 bits of an odd sketch
-COARSE, FINE = 8, 32  # words of the sketches that find links, and of those that settle doubtful pairs
-# Four standard deviations of what each sketch says about a pair at the threshold.
-_MARGIN = {COARSE: 0.1, FINE: 0.05}
+SKETCH = 8  # words of an odd sketch
+_MARGIN = 0.1  # four standard deviations of what two sketches say about a pair at the threshold
 _CLEAR = 0.03
 _BLOCK = 1024
-_SEEDS = mix(np.arange(1, 2 * FINE * SAMPLES_PER_WORD + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407)).reshape(2, -1)
+_SEEDS = mix(np.arange(1, 2 * SKETCH * SAMPLES_PER_WORD + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407)).reshape(2, -1)
 _FACTOR, _SHIFT = _SEEDS[0] | np.uint64(1), _SEEDS[1]
 
 
-def min_hashes(shingles: np.ndarray, words: int) -> np.ndarray:
-    """The smallest value of the set under each of the hash functions for a sketch of ``words`` words."""
-    n = words * SAMPLES_PER_WORD
-    lowest = np.full(n, 2**64 - 1, np.uint64)
+def min_hashes(shingles: np.ndarray) -> np.ndarray:
+    """The smallest value of the set under each of the hash functions."""
+    lowest = np.full(len(_FACTOR), 2**64 - 1, np.uint64)
     for at in range(0, len(shingles), 1024):
-        part = shingles[at : at + 1024, None] * _FACTOR[:n] + _SHIFT[:n]
+        part = shingles[at : at + 1024, None] * _FACTOR + _SHIFT
         np.minimum(lowest, part.min(axis=0), out=lowest)
     return lowest
 
 
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
     """A bitmap in which every sampled value flips the bit it hashes to."""
-    size = 64 * (len(samples) // SAMPLES_PER_WORD)
-    bit = mix(samples ^ _SHIFT[: len(samples)]) % np.uint64(size)
+    size = 64 * SKETCH
+    bit = mix(samples ^ _SHIFT) % np.uint64(size)
     odd = np.bincount(bit.astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
 
 
-def similarity(differing_bits: np.ndarray, words: int) -> np.ndarray:
+def similarity(differing_bits: np.ndarray) -> np.ndarray:
     """The Jaccard similarity that explains so many differing bits of two odd sketches."""
-    size = 64 * words
+    size = 64 * SKETCH
     share = np.minimum(2 * differing_bits / size, 1 - 1 / size)
-    return 1 + size / (4 * words * SAMPLES_PER_WORD) * np.log(1 - share)
+    return 1 + size / (4 * SKETCH * SAMPLES_PER_WORD) * np.log(1 - share)
+
+
+def similar_sets(own: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the ``others`` are at least ``percent`` per cent similar to ``own``; no set is empty."""
+    sizes = np.array([len(x) for x in others])
+    every = np.concatenate(others)
+    hits = own[np.minimum(np.searchsorted(own, every), len(own) - 1)] == every
+    common = np.add.reduceat(hits.astype(np.int64), np.cumsum(sizes) - sizes)
+    return 100 * common >= percent * (len(own) + sizes - common)
 
 
 def _describe(docs: DataFrame, words: int) -> DataFrame:
@@ -75,7 +83,7 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
                 if not len(own):
                     rows.append((doc_id, 0, None, None, None, None))
                     continue
-                samples = min_hashes(own, COARSE)
+                samples = min_hashes(own)
                 band = np.arange(BANDS, dtype=np.uint64)
                 for row in samples[: BANDS * ROWS].reshape(BANDS, ROWS).T:
                     band = mix(band * np.uint64(0x9E3779B97F4A7C15) + row)
@@ -105,11 +113,11 @@ def _bucket_members(described: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(members: DataFrame, floor: float, across: bool) -> DataFrame:
-    """Pairs ``(a, b)`` of documents in one group that may be as similar as ``floor``.
+def _links(members: DataFrame, floor: float, confirm: int | None = None) -> DataFrame:
+    """Pairs ``(a, b)`` of documents in one group that the sketches find as similar as ``floor``.
 
-    By default the links that hold each group together; with ``across``, all pairs whose
-    documents have different values in ``component``.
+    By default the links that may hold each group together. With ``confirm``, the links between
+    different values of ``component`` that are at least so many per cent similar by ``shingles``.
     """
     key = ["bucket", "low", "high"]
     members = members.repartition(*key).sortWithinPartitions(*key, "doc_id")
@@ -127,11 +135,13 @@ def _candidates(members: DataFrame, floor: float, across: bool) -> DataFrame:
 
     def _of_groups(pdf, changes):
         ids, sketches = pdf["doc_id"].to_numpy(), np.stack(pdf["sketch"].to_numpy()).astype(np.int64).view(np.uint64)
-        component = pdf["component"].to_numpy() if across else None
         found = []
         for a, b in zip([0, *changes], [*changes, len(pdf)]):
-            if b - a > 1:
-                found += _crossing(sketches[a:b], component[a:b], a, floor) if across else _forest(sketches[a:b], a, floor)
+            if confirm is None:
+                found += _forest(sketches[a:b], a, floor)
+            else:
+                own = pdf.iloc[a:b]
+                found += _crossing(sketches[a:b], own["component"].to_numpy(), own["shingles"].to_numpy(), a, floor, confirm)
         at = np.array(found, np.int64).reshape(-1, 2)
         return pd.DataFrame({"a": ids[at].min(axis=1), "b": ids[at].max(axis=1)}) if len(at) else pd.DataFrame({"a": [], "b": []}, dtype="int64")
 
@@ -139,7 +149,7 @@ def _candidates(members: DataFrame, floor: float, across: bool) -> DataFrame:
 
 
 def _estimates(sketches: np.ndarray, i: int) -> np.ndarray:
-    return similarity(np.bitwise_count(sketches ^ sketches[i]).sum(axis=1), sketches.shape[1])
+    return similarity(np.bitwise_count(sketches ^ sketches[i]).sum(axis=1))
 
 
 def _forest(sketches: np.ndarray, base: int, floor: float) -> list[tuple[int, int]]:
@@ -154,7 +164,7 @@ def _forest(sketches: np.ndarray, base: int, floor: float) -> list[tuple[int, in
         leader = int(outside.argmax())
         leaders.append(leader)
         outside[leader] = False
-        close = np.flatnonzero(outside & (_estimates(sketches, leader) >= floor + _MARGIN[COARSE] + _CLEAR))
+        close = np.flatnonzero(outside & (_estimates(sketches, leader) >= floor + _MARGIN + _CLEAR))
         links += [(base + leader, base + int(i)) for i in close]
         outside[close] = False
     own, at = sketches[leaders], 0
@@ -170,52 +180,48 @@ def _forest(sketches: np.ndarray, base: int, floor: float) -> list[tuple[int, in
     return links
 
 
-def _crossing(sketches: np.ndarray, component: np.ndarray, base: int, floor: float) -> list[tuple[int, int]]:
-    if (component == component[0]).all():
-        return []
-    links = []
-    for i in range(len(sketches) - 1):
-        near = (_estimates(sketches[i:], 0) >= floor) & (component[i:] != component[i])
-        links += [(base + i, base + i + int(j)) for j in np.flatnonzero(near)]
+def _crossing(sketches: np.ndarray, component: np.ndarray, shingles: np.ndarray, base: int, floor: float, percent: int) -> list[tuple[int, int]]:
+    """Confirmed links between members of different components, one for each two that they join."""
+    component, sets, links = component.copy(), [np.frombuffer(s, np.uint64) for s in shingles], []
+    for i in range(len(sets) - 1):
+        near = i + np.flatnonzero((component[i:] != component[i]) & (_estimates(sketches[i:], 0) >= floor))
+        for at in range(0, len(near), 64):
+            part = near[at : at + 64]
+            for j in part[similar_sets(sets[i], [sets[j] for j in part], percent)]:
+                if component[j] != component[i]:
+                    links.append((base + i, base + int(j)))
+                    component[component == component[j]] = component[i]
     return links
 
 
-def _in_doubt(members: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """The members of groups that hold several components, with fine sketches."""
-    key = ["bucket", "low", "high"]
-    several = members.groupBy(*key).agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    members = members.drop("sketch").join(several.select(*key), key, "left_semi").checkpoint()
+def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``(doc_id, shingles)`` of the documents in ``wanted``, the set's sorted hashes as bytes."""
 
-    def sketch(batches):
+    def as_sets(batches):
         for batch in slices(batches):
-            own = [odd_sketch(min_hashes(s, FINE)).view(np.int64) for s in shingle_sets(batch.column(1), words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.list_(pa.int64()))], names=["doc_id", "sketch"])
+            sets = [own.tobytes() for own in shingle_sets(batch.column(1), words)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
 
-    wanted = members.select("doc_id").distinct()
     texts = may_match(docs.select("doc_id", "text"), "doc_id", wanted).join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return members.join(texts.mapInArrow(sketch, "doc_id long, sketch array<long>"), "doc_id")
+    return texts.mapInArrow(as_sets, "doc_id long, shingles binary")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are at least ``percent`` per cent similar."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def _in_doubt(members: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The members of groups that hold several components, with their full sets."""
+    key = ["bucket", "low", "high"]
+    several = members.groupBy(*key).agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    members = members.join(several.select(*key), key, "left_semi").checkpoint()
+    return members.join(_full_sets(docs, members.select("doc_id").distinct(), words), "doc_id")
 
-    def as_sets(batches):
-        for batch in slices(batches):
-            sets = [own.tobytes() for own in shingle_sets(batch.column(1), words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
 
-    sets = may_match(docs.select("doc_id", "text"), "doc_id", involved).join(involved, "doc_id", "left_semi").mapInArrow(as_sets, "doc_id long, shingles binary")
+def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are at least ``percent`` per cent similar."""
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(a, b):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * common >= percent * (len(x) + len(y) - common))
-        return pd.Series(out, dtype="bool")
+        return pd.Series([similar_sets(np.frombuffer(x, np.uint64), [np.frombuffer(y, np.uint64)], percent)[0] for x, y in zip(a, b)], dtype="bool")
 
+    sets = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), words)
     one, two = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
     return pairs.join(one, "a").join(two, "b").where(similar("set_a", "set_b")).select("a", "b")
 
@@ -240,15 +246,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     distinct = with_words.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     members = _bucket_members(distinct)
-    floor = percent / 100
-    links = _confirmed(_candidates(members, floor - _MARGIN[COARSE], across=False).checkpoint(), docs, words, percent).checkpoint()
+    floor = percent / 100 - _MARGIN
+    links = _confirmed(_links(members, floor).checkpoint(), docs, words, percent).checkpoint()
     found = connected_components(links)
     component = F.coalesce("component", "doc_id").alias("component")
     labelled = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(*members.columns, component)
-    more = _candidates(_in_doubt(labelled, docs, words), floor - _MARGIN[FINE], across=True).checkpoint()
-    if not more.isEmpty():
-        links = links.union(_confirmed(more, docs, words, percent))
-    components = connected_components(links.union(equal)).withColumnRenamed("node", "doc_id")
+    crossing = _links(_in_doubt(labelled, docs, words), floor, confirm=percent)
+    components = connected_components(links.union(crossing).union(equal)).withColumnRenamed("node", "doc_id")
     component_id = F.coalesce("component", "doc_id")
     return described.join(components, "doc_id", "left").select(
         "doc_id",
