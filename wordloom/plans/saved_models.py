@@ -402,7 +402,7 @@ def language_model_test_perplexity(
 def generate_samples(spark: SparkSession, model: SavedModel, sample_ids: DataFrame, n_words: int, seed: int) -> DataFrame:
     """``(sample_id, step, token_id, word)`` for every requested sample id; samples run in parallel."""
     bundle = model_bundle(model)
-    id_to_word = {i: w for w, i in bundle["words"].items()}
+    id_to_word = {int(r["id"]): r["token"] for r in model.words.collect()}
     bc = _broadcast(spark, {"tensors": bundle["tensors"], "id_to_word": id_to_word})
     schema = StructType(
         [StructField("sample_id", LongType()), StructField("step", IntegerType()), StructField("token_id", IntegerType()), StructField("word", StringType())]
@@ -438,6 +438,20 @@ def generate_text_batch(
     return generate_samples(spark, model, ids, n_words, seed)
 
 
+def write_sample_texts(drawn: DataFrame, path: str) -> None:
+    """Write one text file per sample: a newline for <eos>, every other word with one space after it.
+
+    The text writer ends a record with its line separator, so a text's last character, which is
+    a newline or a space, is written as that separator.
+    """
+    texts = drawn.groupBy("sample_id").agg(F.array_sort(F.collect_list(F.struct("step", "word"))).alias("w")).select(
+        "sample_id", F.array_join(F.transform("w", lambda x: detokenize_piece(x["word"], EOS)), "").alias("t")
+    )
+    for last, mode in (("\n", "overwrite"), (" ", "append")):
+        ending = texts.where(F.col("t").endswith(last)).select("sample_id", F.expr("left(t, length(t) - 1)").alias("value"))
+        ending.repartition("sample_id").write.mode(mode).partitionBy("sample_id").option("lineSep", last).text(path)
+
+
 def sample_language_model_text(
     spark: SparkSession,
     tables_dir: str,
@@ -452,15 +466,5 @@ def sample_language_model_text(
     model = saved_model(spark, tables_dir, ckpt_id)
     ids = spark.range(0, samples).select(F.col("id").alias("sample_id"))
     drawn = generate_samples(spark, model, ids, n_words, seed).persist()
-    (
-        drawn.groupBy("sample_id")
-        .agg(F.array_sort(F.collect_list(F.struct("step", "word"))).alias("w"))
-        .select("sample_id", F.array_join(F.transform("w", lambda x: detokenize_piece(x["word"], EOS)), "").alias("t"))
-        # The text writer ends every record with a newline; drop the text's own final one.
-        .select("sample_id", F.when(F.col("t").endswith("\n"), F.expr("substring(t, 1, length(t) - 1)")).otherwise(F.col("t")).alias("value"))
-        .repartition("sample_id")
-        .write.mode("overwrite")
-        .partitionBy("sample_id")
-        .text(f"{out}/text")
-    )
+    write_sample_texts(drawn, f"{out}/text")
     return drawn.select("sample_id", "step", "word")
