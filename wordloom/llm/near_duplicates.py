@@ -8,13 +8,15 @@
 3. Within the documents that share a band key, the sketches' estimates choose at most one link
    per document, to an early or to the most similar one, instead of all pairs. Links are confirmed on
    the full sets.
-4. Where such documents still lie in different components, their full sets meet in the same groups.
-   Pairs that the sketches leave open are compared there, and a group returns only the links that
+4. Where the sketches leave it open whether such documents link different components, their full
+   sets meet in the same groups. They are compared there, and a group returns only the links that
    join components, never its pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -113,39 +115,69 @@ def _bucket_members(described: DataFrame) -> DataFrame:
     )
 
 
-def _links(members: DataFrame, floor: float, confirm: int | None = None) -> DataFrame:
-    """Pairs ``(a, b)`` of documents in one group that the sketches find as similar as ``floor``.
-
-    By default the links that may hold each group together. With ``confirm``, the links between
-    different values of ``component`` that are at least so many per cent similar by ``shingles``.
-    """
+def _in_groups(members: DataFrame, work: Callable, columns: str) -> DataFrame:
+    """Rows that ``work`` makes of whole groups, given a frame of their members and where each begins and ends."""
     key = ["bucket", "low", "high"]
     members = members.repartition(*key).sortWithinPartitions(*key, "doc_id")
 
-    def pairs(batches):
+    def run(batches):
         held = None
         for pdf in batches:
             held = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
             changes = np.flatnonzero((held[key].to_numpy()[1:] != held[key].to_numpy()[:-1]).any(axis=1)) + 1
             if len(changes):
-                yield _of_groups(held.iloc[: changes[-1]], changes[:-1])
+                yield work(held.iloc[: changes[-1]], list(zip([0, *changes[:-1]], changes)))
                 held = held.iloc[changes[-1] :]
         if held is not None and len(held):
-            yield _of_groups(held, [])
+            yield work(held, [(0, len(held))])
+
+    return members.mapInPandas(run, columns)
+
+
+def _sketches(pdf: pd.DataFrame) -> np.ndarray:
+    return np.stack(pdf["sketch"].to_numpy()).astype(np.int64).view(np.uint64)
+
+
+def _pairs(pdf: pd.DataFrame, found: list[tuple[int, int]]) -> pd.DataFrame:
+    at = np.array(found, np.int64).reshape(-1, 2)
+    ids = pdf["doc_id"].to_numpy(np.int64)[at]
+    return pd.DataFrame({"a": ids.min(axis=1), "b": ids.max(axis=1)})
+
+
+def _likely_links(members: DataFrame, floor: float) -> DataFrame:
+    """Pairs ``(a, b)`` that may hold each group together, as similar as ``floor`` by their sketches."""
+
+    def work(pdf, groups):
+        sketches = _sketches(pdf)
+        return _pairs(pdf, [link for a, b in groups for link in _forest(sketches[a:b], a, floor)])
 
-    def _of_groups(pdf, changes):
-        ids, sketches = pdf["doc_id"].to_numpy(), np.stack(pdf["sketch"].to_numpy()).astype(np.int64).view(np.uint64)
-        found = []
-        for a, b in zip([0, *changes], [*changes, len(pdf)]):
-            if confirm is None:
-                found += _forest(sketches[a:b], a, floor)
-            else:
-                own = pdf.iloc[a:b]
-                found += _crossing(sketches[a:b], own["component"].to_numpy(), own["shingles"].to_numpy(), a, floor, confirm)
-        at = np.array(found, np.int64).reshape(-1, 2)
-        return pd.DataFrame({"a": ids[at].min(axis=1), "b": ids[at].max(axis=1)}) if len(at) else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    return _in_groups(members, work, "a long, b long").where("a <> b").distinct()
 
-    return members.mapInPandas(pairs, "a long, b long").where("a <> b").distinct()
+
+def _in_doubt(members: DataFrame, floor: float) -> DataFrame:
+    """The members that the sketches find as similar as ``floor`` to one of another component in their group."""
+
+    def work(pdf, groups):
+        sketches, component, open_ = _sketches(pdf), pdf["component"].to_numpy(), np.zeros(len(pdf), bool)
+        for a, b in groups:
+            if (component[a:b] != component[a]).any():
+                for i in range(a, b - 1):
+                    near = (component[i:b] != component[i]) & (_estimates(sketches[i:b], 0) >= floor)
+                    open_[i] |= near.any()
+                    open_[i:b] |= near
+        return pdf[open_]
+
+    return _in_groups(members, work, "doc_id long, bucket long, low int, high int, sketch array<long>, component long")
+
+
+def _crossing_links(members: DataFrame, floor: float, percent: int) -> DataFrame:
+    """Links between components, at least ``percent`` per cent similar by the members' ``shingles``."""
+
+    def work(pdf, groups):
+        sketches, component, shingles = _sketches(pdf), pdf["component"].to_numpy(), pdf["shingles"].to_numpy()
+        return _pairs(pdf, [link for a, b in groups for link in _crossing(sketches[a:b], component[a:b], shingles[a:b], a, floor, percent)])
+
+    return _in_groups(members, work, "a long, b long").distinct()
 
 
 def _estimates(sketches: np.ndarray, i: int) -> np.ndarray:
@@ -206,14 +238,6 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(as_sets, "doc_id long, shingles binary")
 
 
-def _in_doubt(members: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """The members of groups that hold several components, with their full sets."""
-    key = ["bucket", "low", "high"]
-    several = members.groupBy(*key).agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    members = members.join(several.select(*key), key, "left_semi").checkpoint()
-    return members.join(_full_sets(docs, members.select("doc_id").distinct(), words), "doc_id")
-
-
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are at least ``percent`` per cent similar."""
 
@@ -245,13 +269,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     equal = with_words.join(firsts, same).where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     distinct = with_words.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
-    members = _bucket_members(distinct)
+    members = _bucket_members(distinct).checkpoint()
     floor = percent / 100 - _MARGIN
-    links = _confirmed(_links(members, floor).checkpoint(), docs, words, percent).checkpoint()
+    links = _confirmed(_likely_links(members, floor).checkpoint(), docs, words, percent).checkpoint()
     found = connected_components(links)
     component = F.coalesce("component", "doc_id").alias("component")
     labelled = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(*members.columns, component)
-    crossing = _links(_in_doubt(labelled, docs, words), floor, confirm=percent)
+    doubtful = _in_doubt(labelled, floor).checkpoint()
+    sets = _full_sets(docs, doubtful.select("doc_id").distinct(), words)
+    crossing = _crossing_links(doubtful.join(sets, "doc_id"), floor, percent)
     components = connected_components(links.union(crossing).union(equal)).withColumnRenamed("node", "doc_id")
     component_id = F.coalesce("component", "doc_id")
     return described.join(components, "doc_id", "left").select(
