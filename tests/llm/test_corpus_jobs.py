@@ -18,7 +18,7 @@ from wordloom.llm.nearest_neighbours import nearest
 from wordloom.llm.packing import fullest, pack_documents
 from wordloom.llm.repeated_passages import without_repeats
 from wordloom.llm.suffixes import common_prefixes, suffix_array
-from wordloom.llm.tokens import token_count
+from wordloom.llm.tokens import Encoder, token_count
 
 SCHEMA = "doc_id long, text string, source string, score double, component string"
 
@@ -61,6 +61,15 @@ def test_token_counts_are_the_library_s(spark, docs, texts, tokenizer, name):
     assert got == {i: len(ids) for i, ids in enumerate(library_ids(path, texts))}
 
 
+def test_remembered_words_keep_their_ids(tokenizer):
+    odd = ["", " ", "  a  b ", "x\n\ny  z", " a", "a ", "a\n b", "<|endoftext|> a b<|endoftext|>", "it's  we'll 'tis", "\u3000 a   b", "é  ü"]
+    with open(tokenizer, "rb") as f:
+        encoder = Encoder("json", f.read())
+    assert encoder([]) == []
+    for texts in (odd, odd[::-1]):
+        assert [ids.tolist() for ids in encoder(texts)] == library_ids(tokenizer, texts)
+
+
 def test_packing_keeps_every_token_and_leaves_no_gap(docs, texts, tokenizer):
     rows = pack_documents(docs, tokenizer, length=64).collect()
     whole = {}

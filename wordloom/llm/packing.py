@@ -97,7 +97,7 @@ def pack_documents(
     Each partition ends with at most a few sequences that are not full, so read the documents
     in partitions of thousands of rows.
     """
-    encoder = shared_encoder(docs.sparkSession, tokenizer_file, counts=False)
+    encoder = shared_encoder(docs.sparkSession, tokenizer_file)
     end = end_id.to_bytes(4, "little")
 
     def pack(batches):
@@ -106,14 +106,14 @@ def pack_documents(
         def placed(doc_ids, texts):
             for a, b in balanced(texts):
                 for doc_id, ids in zip(doc_ids[a:b], encoder()(texts[a:b])):
-                    ids += end
+                    ids = ids.tobytes() + end
                     n = len(ids) // 4
                     head = n % length
                     cuts = [0, *range(head or length, n + 1, length)]
                     for piece, (at, to) in enumerate(zip(cuts, cuts[1:])):
                         yield from packer.add((doc_id, piece, at, to - at, ids[4 * at : 4 * to]), to - at)
 
-        for batch in slices(batches):
+        for batch in slices(batches, 1000):
             yield from _batches(placed(batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]))
         yield from _batches(packer.pack())
 

@@ -8,6 +8,7 @@ a frequent word are worked out once and remembered.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import re
@@ -15,6 +16,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,20 +24,18 @@ from ..session import ensure_workers_can_import
 
 _SPACES = re.compile(r"\s\s|^\s|\s$")
 _BOUNDARY = re.compile(r"(?<=\S)(?= \S)")
-_REMEMBERED = 300_000
+_REMEMBERED = 400_000
 
 
 class Encoder:
-    """Encodes texts with the ``tokenizers`` (.json) or ``sentencepiece`` (.model) library.
+    """Gives the token ids of texts as the ``tokenizers`` (.json) or ``sentencepiece`` (.model) library does.
 
-    ``value`` turns the ids of a part of a text, as bytes of unsigned 32-bit numbers, into what is
-    wanted (such as their number), ``join`` puts the values of a text's parts together. No special tokens are added; special
-    strings inside a text are treated as the library does by default.
+    No special tokens are added; special strings inside a text are treated as the library does by
+    default.
     """
 
-    def __init__(self, kind: str, content: bytes, value: Callable, join: Callable):
-        self.value, self.join = value, join
-        self.memory: dict[str, object] = {}
+    def __init__(self, kind: str, content: bytes):
+        self.memory: dict[str, bytes] = {}
         self.cuts = False
         if kind == "model":
             import sentencepiece
@@ -61,28 +61,38 @@ class Encoder:
             self.tokenizer.no_padding()
             self.encode_whole = lambda texts: [e.ids for e in self.tokenizer.encode_batch(list(texts), add_special_tokens=False)]
 
-    def __call__(self, texts: Sequence[str]) -> list:
+    def __call__(self, texts: Sequence[str]) -> list[np.ndarray]:
         if not self.cuts:
-            return [self.join([self.value(_as_bytes(ids))]) for ids in self.encode_whole(texts)]
+            return [np.asarray(ids, "<u4") for ids in self.encode_whole(texts)]
+        if not len(texts):
+            return []
         parts = [_BOUNDARY.split(t) if _SPACES.search(t) else _words(t) for t in texts]
+        coded = pa.array([p for own in parts for p in own], pa.large_string()).dictionary_encode()
+        words, word = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
         if len(self.memory) > _REMEMBERED:
             self.memory.clear()
-        self._learn({p for own in parts for p in own if p not in self.memory})
-        known = self.memory.__getitem__
-        return [self.join(map(known, own)) for own in parts]
-
-    def _learn(self, parts: set[str]) -> None:
+        self._learn([w for w in words if w not in self.memory])
+        known = [self.memory[w] for w in words]
+        sizes = np.array([len(ids) for ids in known]) // 4
+        length = sizes[word]
+        ends = np.cumsum(length)
+        from_known = np.repeat((np.cumsum(sizes) - sizes)[word] - (ends - length), length) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(known), "<u4")[from_known]
+        return np.split(ids, ends[np.cumsum([len(own) for own in parts])[:-1] - 1])
+
+    def _learn(self, parts: list[str]) -> None:
         """Encode parts that begin with a single space as one text, and the others one by one."""
-        spaced = [p for p in parts if p[:1] == " " and not p[1:2].isspace()]
-        first = list(parts.difference(spaced))
+        is_spaced = [p[:1] == " " and not p[1:2].isspace() for p in parts]
+        first = [p for p, spaced in zip(parts, is_spaced) if not spaced]
         for part, ids in zip(first, self.encode_whole(first)):
-            self.memory[part] = self.value(_as_bytes(ids))
+            self.memory[part] = _as_bytes(ids)
+        spaced = list(itertools.compress(parts, is_spaced))
         for at in range(0, len(spaced), 20_000):
             group = spaced[at : at + 20_000]
             encoded = self.tokenizer.encode("".join(group), add_special_tokens=False)
             ids, begins = _as_bytes(encoded.ids), [begin for begin, _ in encoded.offsets]
             cuts = (4 * np.searchsorted(begins, np.cumsum([0, *map(len, group)]))).tolist()
-            self.memory.update(zip(group, [self.value(ids[a:b]) for a, b in zip(cuts, cuts[1:])]))
+            self.memory.update(zip(group, [ids[a:b] for a, b in zip(cuts, cuts[1:])]))
 
 
 def _as_bytes(ids: Sequence[int]) -> bytes:
@@ -94,7 +104,7 @@ def _words(text: str) -> list[str]:
     return [first, *[" " + w for w in rest]]
 
 
-def balanced(texts: Sequence[str], size: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def balanced(texts: Sequence[str], size: int = 1 << 21) -> Iterator[tuple[int, int]]:
     """Cut a list of texts into ranges of about ``size`` characters (at least one text each)."""
     start = held = 0
     for i, text in enumerate(texts):
@@ -107,13 +117,13 @@ def balanced(texts: Sequence[str], size: int = 1 << 20) -> Iterator[tuple[int, i
 
 
 @functools.lru_cache(maxsize=2)
-def _encoder(kind: str, content: bytes, counts: bool) -> Encoder:
+def _encoder(kind: str, content: bytes) -> Encoder:
     """One per Python worker, so that what it remembers serves all of the worker's tasks."""
-    return Encoder(kind, content, lambda ids: len(ids) // 4, sum) if counts else Encoder(kind, content, bytes, b"".join)
+    return Encoder(kind, content)
 
 
-def shared_encoder(spark: SparkSession, tokenizer_file: str, counts: bool) -> Callable[[], Encoder]:
-    """A function for tasks that returns an encoder to token counts, or to bytes of unsigned 32-bit ids.
+def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
+    """A function for tasks that returns the encoder.
 
     The file is read once and travels to the executors, which need no copy of their own.
     """
@@ -121,16 +131,16 @@ def shared_encoder(spark: SparkSession, tokenizer_file: str, counts: bool) -> Ca
     with open(tokenizer_file, "rb") as f:
         shared = spark.sparkContext.broadcast(f.read())
     kind = tokenizer_file.rpartition(".")[2]
-    return lambda: _encoder(kind, shared.value, counts)
+    return lambda: _encoder(kind, shared.value)
 
 
 def token_count(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
     """The number of tokens of every whole text; a null text counts as empty and has none."""
-    encoder = shared_encoder(spark, tokenizer_file, counts=True)
+    encoder = shared_encoder(spark, tokenizer_file)
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
         whole = texts.tolist()
-        return pd.Series([n for a, b in balanced(whole) for n in encoder()(whole[a:b])], dtype="int64")
+        return pd.Series([len(ids) for a, b in balanced(whole) for ids in encoder()(whole[a:b])], dtype="int64")
 
     return count(F.coalesce(text, F.lit("")))
