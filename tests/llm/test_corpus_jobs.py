@@ -14,7 +14,7 @@ from wordloom.llm.hilbert import hilbert_keys
 from wordloom.llm.line_dedup import within_one_edit, without_repeated_lines
 from wordloom.llm.mixing import mix_sources
 from wordloom.llm.near_duplicates import near_duplicates
-from wordloom.llm.nearest_neighbours import nearest
+from wordloom.llm.nearest_neighbours import fit_curves, nearest
 from wordloom.llm.packing import fullest, pack_documents
 from wordloom.llm.repeated_passages import without_repeats
 from wordloom.llm.suffixes import common_prefixes, suffix_array
@@ -217,6 +217,34 @@ def test_nearest_neighbours(spark):
     assert [(r.query_id, r["rank"]) for r in few] == [(0, 1), (0, 2)]
 
 
+def test_nearest_neighbours_among_copies_and_in_a_tight_cluster(spark):
+    rng = np.random.default_rng(2)
+    tight = np.eye(8)[0] + rng.normal(size=(9000, 8)) * 1e-6
+    vectors = np.concatenate([rng.normal(size=(1000, 8)), tight, np.repeat(rng.normal(size=(1, 8)), 5000, axis=0)])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest(df, F.col("vec_id") % 500 == 0).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert sorted(found) == list(range(0, 15000, 500))
+    assert found[10000] == [10001, 10002, 10003, 10004, 10005]
+    assert all(found[q] == [10000, 10001, 10002, 10003, 10004] for q in range(10500, 15000, 500))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for q in range(1000, 10000, 500):
+        apart = ((unit - unit[q]) ** 2).sum(axis=1)
+        assert apart[found[q]].max() < 1e-10
+
+
+def test_blocks_with_very_many_vectors_are_dealt_in_parts():
+    rng = np.random.default_rng(3)
+    sample = np.concatenate([rng.normal(size=(2000, 8)), np.eye(8)[0] + rng.normal(size=(1000, 8)) * 1e-6])
+    index = fit_curves(sample, 300_000, 5, 0.97)
+    for curve, own in enumerate(index.blocks(sample).T):
+        size = np.bincount(own, minlength=index.parts.shape[1]) * 100
+        assert size.max() >= 100_000 and (size / index.parts[curve]).max() <= 4000
+        reached = {int(b) for _, to in index.around(curve, own[:1]) for b in to}
+        assert int(own[0]) in reached
+
+
 def test_empty_tables(spark, docs, tokenizer):
     none = docs.where("false")
     for job in (near_duplicates, without_repeats, without_repeated_lines, mix_sources):
