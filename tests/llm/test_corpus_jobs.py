@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wordloom.llm import fingerprints, language_id, toxicity
+from wordloom.llm import fingerprints, language_id, repeated_passages, toxicity
 from wordloom.llm.components import connected_components
 from wordloom.llm.hilbert import hilbert_keys
 from wordloom.llm.line_dedup import within_one_edit, without_repeated_lines
@@ -124,7 +124,7 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {**{i: 0 for i in range(21)}, **{i: 100 for i in range(100, 140)}}
 
 
-def test_repeated_passages_match_a_set_of_windows(docs, texts):
+def without_seen_windows(texts):
     seen, want = set(), {}
     for i, t in enumerate(texts):
         data = (t or "").encode()
@@ -136,8 +136,26 @@ def test_repeated_passages_match_a_set_of_windows(docs, texts):
             seen.add(window)
         spans = sum(1 for j, g in enumerate(gone) if g and not (j and gone[j - 1]))
         want[i] = (bytes(c for c, g in zip(data, gone) if not g), len(data), sum(gone), spans)
+    return want
+
+
+def test_repeated_passages_match_a_set_of_windows(docs, texts):
     got = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in without_repeats(docs).collect()}
-    assert got == want
+    assert got == without_seen_windows(texts)
+
+
+def test_a_passage_after_different_texts_fills_no_shard(spark, texts, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "_MANY", 20)
+    rng = random.Random(4)
+    shared = sentence(rng, 60)
+    own = texts + [f"{sentence(rng, 30)} {shared[i % 3 * 20 :]} {sentence(rng, 30)}" for i in range(300)]
+    df = spark.createDataFrame(list(enumerate(own)), "doc_id long, text string").repartition(5)
+    marked = repeated_passages._marked_units(df, 100).cache()
+    fragments = repeated_passages._fragments(df, marked, 100)
+    assert marked.where("kind = 'm'").count() > 300
+    assert fragments.where("bytes is not null").groupBy("anchor").count().agg(F.max("count")).first()[0] <= 20
+    got = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in without_repeats(df).collect()}
+    assert got == without_seen_windows(own)
 
 
 def test_suffix_array_and_common_prefixes():

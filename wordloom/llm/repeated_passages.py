@@ -10,6 +10,10 @@ a large corpus is out of reach, so text that can't repeat is set aside first:
    several different units, their windows may still repeat each other in part.
 3. The text of those units is sorted in shards of equal anchors: a suffix array and the common
    prefixes of neighbours in it show which windows are equal.
+
+A passage that very many documents hold after different text gives one anchor as many different
+units, too many for a shard. Their windows are dealt out one by one, by a hash of their whole
+content: of equal windows all but the first are repeats.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ _GRAM = 32
 _BASE = 0x9E3779B97F4A7C15
 _SLICE = 1 << 20
 _SHARD = 1 << 22
+_MANY = 1 << 13  # units of one anchor from which on their windows are dealt out one by one
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -43,16 +48,21 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _grams(data: np.ndarray) -> np.ndarray:
+    """A hash of the ``_GRAM`` bytes from every position on."""
+    gram, width = _BYTE[data], 1
+    while width < _GRAM:
+        gram = gram[:-width] * np.uint64(pow(_BASE, width, 2**64)) + gram[width:]
+        width *= 2
+    return mix(gram)
+
+
 def find_units(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """``(anchor, content, document, start, windows)`` of all units of a column of texts."""
     found = []
     for at in range(int(offsets[0]), int(offsets[-1]) - length + 1, _SLICE):
         part = data[at : min(int(offsets[-1]), at + _SLICE + length - 1)]
-        gram, width = _BYTE[part], 1
-        while width < _GRAM:
-            gram = gram[:-width] * np.uint64(pow(_BASE, width, 2**64)) + gram[width:]
-            width *= 2
-        gram = mix(gram)
+        gram = _grams(part)
         order = gram & np.uint64(0xFFFFFFFF00000000) | np.arange(len(gram), dtype=np.uint64)
         anchor = (_lowest(order, length - _GRAM + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
         start = np.arange(len(anchor))
@@ -120,10 +130,54 @@ def _repeated_windows(fragments: pd.DataFrame, length: int) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": fragments["doc_id"].to_numpy()[of[a]], "start": a + shift, "end": b + shift + length})
 
 
+def _single_windows(units: list[tuple[int, int, bytes]], length: int) -> pd.DataFrame:
+    """The windows of units ``(doc_id, start, bytes)``, each with a hash of its content as ``anchor``.
+
+    Windows that repeat one of the same units are known as repeats at once. Runs of them become
+    one row with an ``end`` and a random anchor, so that a window in very many documents reaches
+    the shuffle once per call.
+    """
+    sizes = np.array([len(data) for _, _, data in units])
+    gram = _grams(np.frombuffer(b"".join(data for _, _, data in units), np.uint8))
+    count = len(gram) - (length - _GRAM)
+    key = np.zeros(count, np.uint64)
+    for at in [*range(0, length - _GRAM, _GRAM), length - _GRAM]:
+        key = mix(key * np.uint64(_BASE) + gram[at : at + count])
+    of = np.repeat(np.arange(len(sizes)), sizes)[:count]
+    at = np.arange(count) - (np.cumsum(sizes) - sizes)[of]
+    inside = at + length <= sizes[of]
+    key, of, at = key[inside].view(np.int64), of[inside], at[inside]
+    doc_id = np.array([x for x, _, _ in units], np.int64)[of]
+    start = np.array([x for _, x, _ in units], np.int64)[of] + at
+    order = np.lexsort((start, doc_id, key))
+    again = np.zeros(len(key), bool)
+    again[order[1:]] = key[order[1:]] == key[order[:-1]]
+    new = np.flatnonzero(~again)
+    rows = [pd.DataFrame({"anchor": key[new], "doc_id": doc_id[new], "start": start[new], "end": 0})]
+    known = np.flatnonzero(again)
+    if len(known):
+        cut = np.flatnonzero((known[1:] != known[:-1] + 1) | (of[known[1:]] != of[known[:-1]]))
+        a, b = known[np.append(0, cut + 1)], known[np.append(cut, len(known) - 1)]
+        spread = mix((doc_id[a] * 1024 + start[a]).view(np.uint64)).view(np.int64)
+        rows.append(pd.DataFrame({"anchor": spread, "doc_id": doc_id[a], "start": start[a], "end": start[b] + length}))
+    return pd.concat(rows, ignore_index=True).assign(bytes=None)
+
+
 def _compare_fragments(fragments: DataFrame, length: int) -> DataFrame:
     def compare(batches):
-        held, size = [], 0
+        held, size, last = [], 0, None
         for pdf in batches:
+            single = pdf["bytes"].isna()
+            if single.any():
+                windows = pdf.loc[single, ["anchor", "doc_id", "start", "end"]]
+                yield windows.loc[windows["end"] > 0, ["doc_id", "start", "end"]]
+                windows = windows[windows["end"] == 0]
+                if len(windows):
+                    key = windows["anchor"].to_numpy()
+                    again = windows[np.append(key[0] == last, key[1:] == key[:-1])]
+                    yield again[["doc_id", "start"]].assign(end=again["start"] + length)
+                    last = key[-1]
+                pdf = pdf[~single]
             held.append(pdf)
             size += int(pdf["bytes"].str.len().sum())
             if size < _SHARD:
@@ -137,41 +191,67 @@ def _compare_fragments(fragments: DataFrame, length: int) -> DataFrame:
         if held and sum(map(len, held)):
             yield _repeated_windows(pd.concat(held, ignore_index=True), length)
 
-    return fragments.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, "doc_id long, start long, end long")
+    in_order = fragments.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
+    return in_order.mapInPandas(compare, "doc_id long, start long, end long")
 
 
-def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
-    """``(doc_id, spans)``: the byte ranges of each document that occur earlier in the corpus.
+def _marked_units(docs: DataFrame, length: int) -> DataFrame:
+    """The units that are copies or share their anchor with different ones.
 
-    Earlier means in a document with a smaller ``doc_id``, or further ahead in the same one.
-    Ranges are structs of ``start`` and ``end`` that may overlap. ``docs`` has just ``doc_id``,
-    never null, and ``text``.
+    ``kind`` is "c" for copies and "m" for units of an anchor that has very many, else "f".
     """
-    ensure_workers_can_import(docs.sparkSession)
-    checkpoint_root(docs.sparkSession)
     same_anchor = Window.partitionBy("anchor")
     in_order = same_anchor.orderBy("content", "doc_id", "start")
-    marked = (
+    kind = F.when(F.col("copy"), "c").when(F.col("n") > _MANY, "m").otherwise("f")
+    return (
         _units(docs, length)
         .withColumn("copy", F.col("copy") | F.coalesce(F.lag("content").over(in_order) == F.col("content"), F.lit(False)))
         .withColumn("varies", F.min("content").over(same_anchor) != F.max("content").over(same_anchor))
+        .withColumn("n", F.count("*").over(same_anchor))
         .where("copy or varies")
-        .select("anchor", "doc_id", "start", "windows", "copy")
-        .checkpoint()
+        .select("anchor", "doc_id", "start", "windows", kind.alias("kind"))
     )
-    wanted = marked.where(~F.col("copy")).groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("units"))
+
+
+def _fragments(docs: DataFrame, marked: DataFrame, length: int) -> DataFrame:
+    """The text of units that may repeat each other in part, or their single windows where an anchor has very many."""
+    unit = F.struct("anchor", "start", "windows", (F.col("kind") == "m").alias("many"))
+    wanted = marked.where("kind <> 'c'").groupBy("doc_id").agg(F.collect_list(unit).alias("units"))
 
     def cut(batches):
         for pdf in batches:
-            rows = []
+            rows, many, size = [], [], 0
             for doc_id, text, units in zip(pdf["doc_id"], pdf["text"], pdf["units"]):
                 data = (text or "").encode()
-                rows += [(u["anchor"], doc_id, u["start"], data[u["start"] : u["start"] + u["windows"] + length - 1]) for u in units]
-            yield pd.DataFrame(rows, columns=["anchor", "doc_id", "start", "bytes"])
+                for u in units:
+                    part = data[u["start"] : u["start"] + u["windows"] + length - 1]
+                    if not u["many"]:
+                        rows.append((u["anchor"], doc_id, u["start"], 0, part))
+                        continue
+                    many.append((doc_id, u["start"], part))
+                    size += len(part)
+                    if size >= _SLICE:
+                        yield _single_windows(many, length)
+                        many, size = [], 0
+            if many:
+                yield _single_windows(many, length)
+            yield pd.DataFrame(rows, columns=["anchor", "doc_id", "start", "end", "bytes"])
+
+    return docs.join(wanted, "doc_id").mapInPandas(cut, "anchor long, doc_id long, start long, end long, bytes binary")
+
+
+def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
+    """``(doc_id, spans)``: the byte ranges of each document that occur earlier in the corpus.
 
-    fragments = docs.join(wanted, "doc_id").mapInPandas(cut, "anchor long, doc_id long, start long, bytes binary")
-    copies = marked.where("copy").select("doc_id", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("end"))
-    spans = copies.union(_compare_fragments(fragments, length))
+    Earlier means in a document with a smaller ``doc_id``, or further ahead in the same one.
+    Ranges are structs of ``start`` and ``end`` that may overlap. ``docs`` has just ``doc_id``,
+    never null, and ``text``.
+    """
+    ensure_workers_can_import(docs.sparkSession)
+    checkpoint_root(docs.sparkSession)
+    marked = _marked_units(docs, length).checkpoint()
+    copies = marked.where("kind = 'c'").select("doc_id", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("end"))
+    spans = copies.union(_compare_fragments(_fragments(docs, marked, length), length))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
