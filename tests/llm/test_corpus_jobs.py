@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import remove_near_duplicates
 from wordloom.llm import fingerprints, language_id, repeated_passages, toxicity
 from wordloom.llm.components import connected_components
 from wordloom.llm.hilbert import hilbert_keys
@@ -118,6 +119,15 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 
+def test_a_row_loaded_twice_is_kept_once(spark):
+    rng = random.Random(5)
+    one, two, three = (sentence(rng, 50) for _ in range(3))
+    rows = [(1, one), (1, one), (2, two), (3, one), (4, None), (4, None), (None, three), (None, three)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in remove_near_duplicates(spark, df, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, one), (2, two), (4, None), (None, three), (None, three)], key=str)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
