@@ -15,8 +15,11 @@ from .mixing import mix_sources
 from .near_duplicates import near_duplicates
 from .nearest_neighbours import nearest
 from .packing import pack_documents
+from .phrases import collocations
 from .repeated_passages import without_repeats
+from .token_alignment import align_tokens
 from .tokens import token_count
+from .top_products import top_products
 from .toxicity import toxicity_of, train_toxicity
 
 SEQUENCE_TOKENS = 1024
@@ -125,3 +128,21 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """Every document's text without lines that occur earlier in the corpus, give or take one edit."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return without_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def document_token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece tokenizer cover every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    aligned = align_tokens(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def highest_scoring_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten embeddings with the largest whole-number inner product for every hundredth one."""
+    return top_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of up to five words that bind most strongly in each language of the documents."""
+    return collocations(read_table(spark, tables_dir, "documents"))

@@ -104,6 +104,11 @@ def _words(text: str) -> list[str]:
     return [first, *[" " + w for w in rest]]
 
 
+def split_words(text: str) -> list[str]:
+    """Parts of a text whose tokens do not depend on each other; each keeps the space before it."""
+    return _BOUNDARY.split(text)
+
+
 def balanced(texts: Sequence[str], size: int = 1 << 21) -> Iterator[tuple[int, int]]:
     """Cut a list of texts into ranges of about ``size`` characters (at least one text each)."""
     start = held = 0
