@@ -49,6 +49,30 @@ def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+MIXED = [
+    "it's we'll 'sx x's 12ab,cd.e\nF g\n h\n\ni.\n j", "x<|endoftext|>y <|endoftext|>, a|b", "«é» “a” b’s\u3000c \u2009d\x85 e f", " a", "a ", "\n", "",
+    "tail\n", "\nhead", "a.b;c!?d--e_f 3.14 1,200", "日本 語。x y", "a\x1c b\x00c", " ", "é", "ab\u2028c d\u00a0", "don't.\nStop",
+]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_texts_of_many_signs_have_the_library_s_ids(tokenizer, name):
+    path = os.path.join(os.path.dirname(tokenizer), name)
+    with open(path, "rb") as f:
+        encoder = Encoder(name.rpartition(".")[2], f.read())
+    if name.endswith("json"):
+        want = library_ids(path, MIXED)
+    else:
+        import sentencepiece
+
+        want = sentencepiece.SentencePieceProcessor(model_file=path).encode(MIXED)
+    for texts in (MIXED, MIXED[::-1], ["".join(MIXED)], [""], []):
+        found = [ids.tolist() for ids in encoder(texts)]
+        if len(texts) == len(MIXED):
+            assert found == (want if texts[0] == MIXED[0] else want[::-1])
+        assert encoder.counts(texts).tolist() == [len(ids) for ids in found]
+
+
 def library_ids(path, texts):
     from tokenizers import Tokenizer
 
@@ -190,7 +214,26 @@ def test_repeated_lines_go_and_others_stay(spark):
     rows = [(1, f"{line}\nown text of the first document"), (2, f"short\n{near}\nown text of another one"), (3, f"{line}\n{line}\nshort")]
     rows += [(4, None), (5, ""), (None, line)]
     got = dict(without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "text").collect())
-    assert got == {1: rows[0][1], 2: "short\nown text of another one", 3: "short", 4: None, 5: "", None: line}
+    assert got == {1: rows[0][1], 2: "short\nown text of another one", 3: "", 4: None, 5: "", None: line}
+
+
+def test_numbered_lines_each_keep_a_near_one(spark):
+    lines = [f"The order with the number {i:03} is on its way" for i in range(400)]
+    rows = [(i, line, 5, [i]) for i, line in enumerate(lines)]
+    found = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, n_lines int, _drop array<int>")).collect()
+    assert sorted((r.doc_id, r._drop, r.n_lines) for r in found) == [(i, [i], 1) for i in range(400)]
+    digits = np.array([[int(c) for c in f"{i:03}"] for i in range(400)])
+    near = (digits[:, None] != digits).sum(axis=2) <= 1
+    stays = np.array([r.text != "" for r in sorted(found)])
+    assert near[stays][:, stays].sum() == stays.sum()
+    assert near[~stays][:, stays].any(axis=1).all()
+
+
+def test_a_long_chain_of_similar_lines(spark):
+    lines = ["".join("b" if j < i else "a" for j in range(60)) for i in range(60)]
+    df = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = sorted(r.doc_id for r in without_repeated_lines(df).where("text <> ''").collect())
+    assert kept[0] == 0 and kept[-1] >= 58 and {b - a for a, b in zip(kept, kept[1:])} <= {2, 3}
 
 
 def test_fingerprints(spark, docs):
@@ -217,14 +260,16 @@ def test_language_and_toxicity_on_held_out_texts(spark):
         lang, toxic = rng.choice(["xx", "yy"]), int(rng.random() < 0.3)
         words = ["".join(rng.choice(letters[lang]) for _ in range(5)) for _ in range(40)]
         rows.append((" ".join(words + ["zzbad"] * toxic), lang, toxic, i % 4 == 0))
-    df = spark.createDataFrame(rows, "text string, lang string, toxic int, held boolean")
-    languages, toxic = language_id.train_language_filters(df.where("not held")), toxicity.train_toxicity(df.where("not held"))
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string, toxic int, held boolean")
+    learnt = df.where("not held")
+    languages = language_id.train_language_filters(learnt)
+    toxic = toxicity.train_toxicity(df.select("doc_id", "text"), learnt.select("doc_id", "toxic"))
     texts = [r[0] for r in rows if r[3]]
     assert languages.predict(texts)[0] == [r[1] for r in rows if r[3]]
     assert ((toxic.score(texts) >= 0.5).astype(int) == [r[2] for r in rows if r[3]]).mean() > 0.97
     assert languages.predict([None, "", "12 !"])[0] == ["und"] * 3
     nothing = language_id.train_language_filters(df.where("false"))
-    assert nothing.predict(["text"])[0] == ["und"] and toxicity.train_toxicity(df.where("false")).score([None])[0] == 0.5
+    assert nothing.predict(["text"])[0] == ["und"] and toxicity.train_toxicity(df, df.where("false")).score([None])[0] == 0.5
 
 
 def test_hilbert_neighbours_touch():

@@ -1,4 +1,4 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or with one edit.
+"""Removing lines that another line of the corpus makes superfluous, as it is equal or one edit away.
 
 Two lines that differ by one inserted, deleted or replaced character agree in their first or in
 their second half. So every line is cut into two segments, which are looked up among the lines
@@ -11,6 +11,8 @@ the same way, until few lines agree in all but a short rest.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -124,51 +126,76 @@ def similar_lines(keys: DataFrame, texts: DataFrame) -> DataFrame:
     return links.distinct()
 
 
+def superfluous(links: DataFrame, order: DataFrame) -> DataFrame:
+    """``(line)``: linked lines that can go, as each of them has a link to one that stays.
+
+    Of the undecided lines, those that come before all linked ones by ``order`` (``line``, ``place``)
+    stay, and what they are linked to goes. After ten rounds the order by id decides: ids are hashes,
+    so a few more rounds are enough however long a chain of similar lines is.
+    """
+    places = order.select("line", F.struct("place", "line").alias("place"))
+    both = links.union(links.select("b", "a")).toDF("line", "other")
+    edges = both.join(places.withColumnRenamed("place", "own"), "line").join(places.toDF("other", "its"), "other").checkpoint()
+    gone = [edges.select("line").where("false")]
+    while not edges.isEmpty():
+        own, its = ("own", "its") if len(gone) <= 10 else ("line", "other")
+        stays = edges.groupBy("line").agg(F.min(own).alias("first"), F.min(its).alias("next")).where("first < next").select("line")
+        goes = edges.join(stays, "line").select(F.col("other").alias("line")).distinct().checkpoint()
+        gone.append(goes)
+        # A line that stays has lost all its neighbours, so taking these out decides it too.
+        left = edges.join(goes, "line", "left_anti").join(goes.withColumnRenamed("line", "other"), "other", "left_anti")
+        edges = left.select("line", "other", "own", "its").checkpoint()
+    return functools.reduce(DataFrame.union, gone)
+
+
 def without_repeated_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
-    """``docs`` without the lines that an earlier line of the corpus makes superfluous.
-
-    Reads ``doc_id`` and ``text`` and returns all columns, plus ``n_lines`` and ``n_removed``.
-    A line goes if the same line, or one within one edit of it, comes earlier: in a document
-    with a smaller id, or further up in the same one. Lines of less than ``least_chars``
-    characters stay, as they carry little and repeat by chance. Every document keeps its row,
-    with an empty text if nothing is left; null and empty texts stay as they are, and so do rows
-    without an id. Rows that repeat a ``doc_id`` count as one document.
+    """``docs`` without the lines that another line of the corpus makes superfluous.
+
+    Reads ``doc_id`` and ``text`` and returns all columns, plus ``n_lines`` and ``n_removed``, which take
+    the place of columns with these names. Of equal lines, the first one stays: that of the smallest id,
+    and the uppermost of its document. A line also goes if it is one edit away from a line that stays,
+    an earlier one but for long chains of similar lines, unless it has less than ``least_chars`` characters, as short lines resemble
+    each other by chance. Blank lines stay. Every document keeps its row, with an empty text if nothing
+    is left; null and empty texts stay as they are, and so do rows without an id. Rows that repeat a
+    ``doc_id`` count as one document.
     """
     checkpoint_root(docs.sparkSession)
     split = F.split("text", "\n")
     lines = (
         docs.where("doc_id is not null and text is not null")
         .select("doc_id", F.posexplode(split).alias("at", "text"))
-        .where(F.length("text") >= least_chars)
+        .where(F.trim("text") != "")
         .withColumn("line", F.xxhash64("text"))
     )
     place = F.struct("doc_id", "at")
-    keyed = lines.select("line", place.alias("place"), segment_keys(F.col("text")).alias("keys")).select("line", "place", "keys.*")
+    is_long = F.length("text") >= least_chars
+    keys = F.when(is_long, segment_keys(F.col("text")))
+    keyed = lines.select("line", place.alias("place"), is_long.alias("is_long"), keys.alias("keys")).select("line", "place", "is_long", "keys.*")
     of_line = [F.first(c).alias(c) for c in keyed.columns[2:]]
     firsts = keyed.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n"), *of_line).checkpoint()
-    links = similar_lines(firsts, lines.select("line", "text")).checkpoint()
-    both = links.union(links.select("b", "a")).toDF("line", "other")
-    earlier = (
-        both.join(firsts.select("line", "first"), "line")
-        .join(firsts.select(F.col("line").alias("other"), F.col("first").alias("before")), "other")
-        .where("before < first")
-        .select("line")
-        .distinct()
-        .withColumn("late", F.lit(True))
-    )
-    doubtful = firsts.join(earlier, "line", "left").where("n > 1 or late")
+    long_firsts = firsts.where("is_long").drop("is_long")
+    links = similar_lines(long_firsts, lines.where(is_long).select("line", "text")).checkpoint()
+    late = superfluous(links, firsts.select("line", F.col("first").alias("place"))).withColumn("late", F.lit(True))
+    doubtful = firsts.join(late, "line", "left").where("n > 1 or late").select("line", "first", "late")
     drop = (
         lines.select("doc_id", "at", "line")
         .join(doubtful, "line")
         .where(F.col("late") | (F.col("first") < place))
         .groupBy("doc_id")
-        .agg(F.collect_set("at").alias("_drop"))
+        .agg(F.collect_set("at").alias("at"))
+        .select("doc_id", F.struct("at").alias("gone"))
     )
-    kept = F.filter(split, lambda line, i: ~F.array_contains("_drop", i))
+    own = [F.col(f"docs.`{c}`") for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
+    text, gone = F.col("docs.text"), F.col("dropped.gone.at")
+    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(gone, i))
     return (
-        docs.join(drop, "doc_id", "left")
-        .withColumn("n_lines", F.coalesce(F.size(split), F.lit(0)))
-        .withColumn("n_removed", F.coalesce(F.size("_drop"), F.lit(0)))
-        .withColumn("text", F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-        .select(*docs.columns, "n_lines", "n_removed")
+        docs.alias("docs")
+        .join(drop.alias("dropped"), F.col("docs.doc_id") == F.col("dropped.doc_id"), "left")
+        .select(
+            *own,
+            F.when(gone.isNull(), text).otherwise(F.array_join(kept, "\n")).alias("text"),
+            F.coalesce(F.size(F.split(text, "\n")), F.lit(0)).alias("n_lines"),
+            F.coalesce(F.size(gone), F.lit(0)).alias("n_removed"),
+        )
+        .select(*[c for c in docs.columns if c not in ("n_lines", "n_removed")], "n_lines", "n_removed")
     )

@@ -54,7 +54,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
     held_out = F.coalesce(_fold(3) == 1, F.lit(False))
-    model = train_toxicity(docs.join(labels.where(~held_out), "doc_id"))
+    model = train_toxicity(docs, labels.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), toxicity_of(model, F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= TOXIC_FROM).cast("int")
     )

@@ -205,7 +205,7 @@ def shared_aligner(docs: DataFrame, byte_level_file: str, piece_file: str) -> Ca
     return lambda: _aligner(*shared.value)
 
 
-def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, chunk_chars: int = 12_000_000) -> DataFrame:
+def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, chunk_chars: int = 5_000_000) -> DataFrame:
     """The token groups of every document of ``docs`` (``doc_id``, ``text``), and how usual its links are.
 
     Both sides read a space and then the text. A group ends wherever tokens of both sides end.

@@ -1,8 +1,8 @@
 """Token counts and token ids of whole texts.
 
-A byte-level BPE tokenizer never merges across the place where a single space follows a word
-and precedes another, so texts are cut there: long texts need no long call, and the tokens of
-a frequent word are worked out once and remembered.
+A byte-level BPE tokenizer never merges across certain places, such as a single space between two
+words or the end of a word before a comma, so texts are cut there: long texts need no long call, and
+the tokens of a frequent part are worked out once and remembered.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_workers_can_import
+from .shingles import utf8_column
 
-_SPACES = re.compile(r"\s\s|^\s|\s$")
 _BOUNDARY = re.compile(r"(?<=\S)(?= \S)")
 _REMEMBERED = 400_000
 
@@ -56,6 +56,7 @@ class Encoder:
                 and not split.get("add_prefix_space")
                 and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in spec["added_tokens"])
             )
+            self.whole = [t["content"].encode() for t in spec["added_tokens"]]
             self.tokenizer = tokenizers.Tokenizer.from_str(content.decode())
             self.tokenizer.no_truncation()
             self.tokenizer.no_padding()
@@ -66,19 +67,34 @@ class Encoder:
             return [np.asarray(ids, "<u4") for ids in self.encode_whole(texts)]
         if not len(texts):
             return []
-        parts = [_BOUNDARY.split(t) if _SPACES.search(t) else _words(t) for t in texts]
-        coded = pa.array([p for own in parts for p in own], pa.large_string()).dictionary_encode()
-        words, word = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        part, n_parts, known = self._known(texts)
+        sizes = np.array([len(ids) for ids in known], np.int64) // 4
+        length = sizes[part]
+        upto = np.concatenate([[0], np.cumsum(length)])
+        from_known = np.repeat((np.cumsum(sizes) - sizes)[part] - upto[:-1], length) + np.arange(upto[-1])
+        ids = np.frombuffer(b"".join(known), "<u4")[from_known]
+        return np.split(ids, upto[np.cumsum(n_parts)[:-1]])
+
+    def counts(self, texts: Sequence[str]) -> np.ndarray:
+        """The number of tokens of each text."""
+        if not self.cuts or not len(texts):
+            return np.array([len(ids) for ids in self.encode_whole(texts)], np.int64)
+        part, n_parts, known = self._known(texts)
+        upto = np.concatenate([[0], np.cumsum(np.array([len(ids) for ids in known], np.int64)[part] // 4)])
+        return np.diff(upto[np.cumsum([0, *n_parts])])
+
+    def _known(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """The number of every part in order, the parts per text, and the token ids of each number."""
+        data, offsets = utf8_column(pa.array(texts, pa.large_string()))
+        starts = _part_starts(data, offsets, self.whole)
+        ends = np.append(starts, len(data))
+        parts = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+        coded = parts.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
         if len(self.memory) > _REMEMBERED:
             self.memory.clear()
-        self._learn([w for w in words if w not in self.memory])
-        known = [self.memory[w] for w in words]
-        sizes = np.array([len(ids) for ids in known]) // 4
-        length = sizes[word]
-        ends = np.cumsum(length)
-        from_known = np.repeat((np.cumsum(sizes) - sizes)[word] - (ends - length), length) + np.arange(ends[-1])
-        ids = np.frombuffer(b"".join(known), "<u4")[from_known]
-        return np.split(ids, ends[np.cumsum([len(own) for own in parts])[:-1] - 1])
+        self._learn([p for p in distinct if p not in self.memory])
+        return coded.indices.to_numpy(), np.diff(np.searchsorted(starts, offsets)), [self.memory[p] for p in distinct]
 
     def _learn(self, parts: list[str]) -> None:
         """Encode parts that begin with a single space as one text, and the others one by one."""
@@ -99,9 +115,35 @@ def _as_bytes(ids: Sequence[int]) -> bytes:
     return np.asarray(ids, "<u4").tobytes()
 
 
-def _words(text: str) -> list[str]:
-    first, *rest = text.split(" ")
-    return [first, *[" " + w for w in rest]]
+def _part_starts(data: np.ndarray, offsets: np.ndarray, whole: Sequence[bytes]) -> np.ndarray:
+    """Where parts begin whose tokens do not depend on each other, in the UTF-8 bytes of texts.
+
+    These are a single space or line end between two characters that are no white space, the character
+    behind such a line end, and a sign or digit behind an ASCII letter. Strings in ``whole`` stay in one part.
+    """
+    first, last = offsets[:-1][np.diff(offsets) > 0], offsets[1:][np.diff(offsets) > 0] - 1
+    sign = (data > 32) & (data < 127)
+    letter = sign & ((data | 32) >= 97) & ((data | 32) <= 122)
+    # Some characters that begin with these bytes are white space.
+    doubtful = np.isin(data, [0xC2, 0xE1, 0xE2, 0xE3])
+    doubtful[2:] |= doubtful[:-2] & (data[:-2] >= 0xE1)
+    doubtful[1:] |= doubtful[:-1] & (data[:-1] >= 0xC2)
+    solid = sign | ((data >= 128) & ~doubtful)
+    between = np.append(solid[1:], False)
+    between[last] = False
+    between[1:] &= solid[:-1]
+    between[first] = False
+    line_end = between & (data == 10)
+    start = (between & (data == 32)) | line_end
+    start[1:] |= line_end[:-1] | (letter[:-1] & sign[1:] & ~letter[1:])
+    raw = data.tobytes() if whole else b""
+    for string in whole:
+        at = raw.find(string)
+        while at >= 0:
+            start[at + 1 : at + len(string)] = False
+            at = raw.find(string, at + 1)
+    start[first] = True
+    return np.flatnonzero(start)
 
 
 def split_words(text: str) -> list[str]:
@@ -146,6 +188,6 @@ def token_count(spark: SparkSession, text: Column, tokenizer_file: str) -> Colum
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
         whole = texts.tolist()
-        return pd.Series([len(ids) for a, b in balanced(whole) for ids in encoder()(whole[a:b])], dtype="int64")
+        return pd.Series([n for a, b in balanced(whole) for n in encoder().counts(whole[a:b])], dtype="int64")
 
     return count(F.coalesce(text, F.lit("")))

@@ -16,7 +16,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_workers_can_import
+from ..session import checkpoint_root, ensure_workers_can_import
 from .char_grams import gram_hashes
 
 _BITS = 20
@@ -54,26 +54,40 @@ def _distinct_pairs(texts, gram: int, position: np.ndarray | None, size: int) ->
     return pairs // max(1, size), pairs % max(1, size)
 
 
+def _sample(docs: DataFrame, labels: DataFrame, docs_per_class: int) -> tuple[DataFrame, int, int]:
+    """The training rows, ``text`` and ``toxic``, and how many different clean and toxic texts there are.
+
+    Only ids, labels and text hashes are shuffled until the rows are chosen, about ``docs_per_class`` of
+    each class, so few enough to broadcast their ids.
+    """
+    labels = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    hashed = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("hash"), "text")
+    known = hashed.select("doc_id", "hash").join(labels, "doc_id").groupBy("hash", "toxic").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    clean, toxic = counts.get(0, 0), counts.get(1, 0)
+    share = F.when(F.col("toxic") == 1, docs_per_class / max(1, toxic)).otherwise(docs_per_class / max(1, clean))
+    chosen = known.where(F.pmod("hash", F.lit(1_000_000)) < share * 1_000_000)
+    rows = hashed.join(F.broadcast(chosen), ["doc_id", "hash"]).dropDuplicates(["hash", "toxic"])
+    return rows.select("text", "toxic").checkpoint(), clean, toxic
+
+
 def train_toxicity(
-    labelled: DataFrame, gram: int = 5, docs_per_class: int = 10_000, n_features: int = 4096, min_docs: int = 3
+    docs: DataFrame, labels: DataFrame, gram: int = 5, docs_per_class: int = 10_000, n_features: int = 4096, min_docs: int = 3
 ) -> ToxicityModel:
-    """Learn from the columns ``text`` and ``toxic`` (0 or 1); rows with a null in either are left out.
+    """Learn from ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``: 0 or 1) covers.
 
-    About ``docs_per_class`` documents of each class are read, chosen by a hash of their text.
-    Of the n-grams in at least ``min_docs`` of them, the ``n_features`` whose share differs
-    most clearly between the classes become features. If a class has no row, every text gets
-    the smoothed share of toxic rows as its score.
+    Rows with a null in one of these columns are left out, and equal texts with equal labels count
+    once. About ``docs_per_class`` texts of each class are read, chosen by a hash of the text. Of the
+    n-grams in at least ``min_docs`` of them, the ``n_features`` whose share differs most clearly
+    between the classes become features. If a class has no row, every text gets the smoothed share
+    of toxic rows as its score.
     """
-    spark = labelled.sparkSession
-    ensure_workers_can_import(spark)
-    labelled = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    clean, toxic = counts.get(0, 0), counts.get(1, 0)
+    ensure_workers_can_import(docs.sparkSession)
+    checkpoint_root(docs.sparkSession)
+    sample, clean, toxic = _sample(docs, labels, docs_per_class)
     nothing = np.full(1 << _BITS, -1, np.int32)
     if not clean or not toxic:
         return ToxicityModel(gram, nothing, np.zeros(0), float(np.log((toxic + 1) / (clean + 1))))
-    kept = F.when(F.col("toxic") == 1, min(1.0, docs_per_class / toxic)).otherwise(min(1.0, docs_per_class / clean))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < kept * 1_000_000)
 
     def count_documents(batches):
         n = np.zeros((2, 1 << _BITS), np.int64)
