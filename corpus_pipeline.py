@@ -21,8 +21,7 @@ from wordloom.session import read_table, work_dir
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that a classifier, trained on those in ``labels``, does not find toxic."""
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train_toxicity(docs, read_table(spark, tables_dir, "labels"))
     return docs.where(toxicity_of(model, F.col("text")) < TOXIC_FROM)
 
 
