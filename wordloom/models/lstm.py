@@ -15,6 +15,8 @@ on which sentences share a batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 
@@ -22,6 +24,11 @@ def sigmoid(x):
     return 0.5 * (1.0 + np.tanh(0.5 * x))
 
 
+def times(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """``x @ w`` for x of [batch, time, n], as one product and not one per sentence."""
+    return (x.reshape(-1, x.shape[-1]) @ w).reshape(*x.shape[:-1], w.shape[1])
+
+
 def log_softmax(s: np.ndarray) -> np.ndarray:
     m = s.max(axis=-1, keepdims=True)
     z = s - m
@@ -44,7 +51,7 @@ def lstm_step(p: dict, zx: np.ndarray, h: np.ndarray, c: np.ndarray):
 def input_projection(p: dict, ids: np.ndarray) -> np.ndarray:
     """``W_ih x + b_ih + b_hh`` for every id of a [batch, time] array."""
     x = p["embedding.weight"][ids]
-    return x @ p["lstm.weight_ih_l0"].T + p["lstm.bias_ih_l0"] + p["lstm.bias_hh_l0"]
+    return times(x, p["lstm.weight_ih_l0"].T) + p["lstm.bias_ih_l0"] + p["lstm.bias_hh_l0"]
 
 
 def hidden_states(p: dict, ids: np.ndarray, h=None, c=None):
@@ -64,12 +71,22 @@ def hidden_states(p: dict, ids: np.ndarray, h=None, c=None):
 
 
 def output_log_probs(p: dict, hs: np.ndarray) -> np.ndarray:
-    return log_softmax(hs @ p["linear.weight"].T + p["linear.bias"])
+    return log_softmax(times(hs, p["linear.weight"].T) + p["linear.bias"])
+
+
+def _forward_log_probs(p: dict, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return output_log_probs(p, hidden_states(p, ids)[0])
 
 
-def score_sentences(p: dict, sentences: list[np.ndarray], max_tokens: int = 65_536) -> list[np.ndarray]:
+def score_sentences(
+    p: dict,
+    sentences: list[np.ndarray],
+    max_tokens: int = 65_536,
+    log_probs: Callable[[dict, np.ndarray, np.ndarray], np.ndarray] = _forward_log_probs,
+) -> list[np.ndarray]:
     """Log-probabilities [length, K] for each id sequence, each read alone from zero state.
 
+    ``log_probs`` scores a padded [batch, time] array of ids, given the weights and each row's length.
     Sentences are sorted by length and cut into groups whose padded size stays under
     ``max_tokens``, so one long sentence never pads a whole batch.
     """
@@ -89,8 +106,7 @@ def score_sentences(p: dict, sentences: list[np.ndarray], max_tokens: int = 65_5
         ids = np.zeros((len(group), longest), dtype=np.int64)
         for r, i in enumerate(group):
             ids[r, : len(sentences[i])] = sentences[i]
-        hs, _, _ = hidden_states(p, ids)
-        lp = output_log_probs(p, hs)
+        lp = log_probs(p, ids, np.array([len(sentences[i]) for i in group]))
         for r, i in enumerate(group):
             out[i] = lp[r, : len(sentences[i])]
         start = end

@@ -28,6 +28,7 @@ from ..functions.text import detokenize_piece, has_text, lowercase_tokens, token
 from ..models import lstm
 from ..session import ensure_workers_can_import, read_table, work_dir
 from ..sources.checkpoints import SavedModel, saved_model
+from ..training import bilstm
 from . import csv_tagging, language_model_data, treebank_jobs
 
 TAGGER_CKPT = 7002
@@ -108,6 +109,7 @@ def tag_tokens(
         b = bc.value
         p, words, unk, tags, pad = b["tensors"], b["words"], b["unk"], b["tags"], b["pad"]
         tag_ids = {t: i for i, t in enumerate(tags)}
+        both = "lstm.weight_ih_l0_reverse" in p
         for pdf in batches:
             seqs, unknowns = [], []
             for toks in pdf[tokens_col]:
@@ -115,7 +117,7 @@ def tag_tokens(
                 ids = [words.get(t, unk) if t != UNK else unk for t in toks]
                 seqs.append(np.asarray(ids, dtype=np.int64))
                 unknowns.append([(t == UNK) or (t not in words) for t in toks])
-            scored = lstm.score_sentences(p, seqs)
+            scored = lstm.score_sentences(p, seqs, log_probs=bilstm.log_probs) if both else lstm.score_sentences(p, seqs)
             out = {f.name: [] for f in fields}
             for r in range(len(pdf)):
                 toks = pdf[tokens_col].iat[r]
@@ -171,26 +173,26 @@ def _treebank_predictions(spark, tables_dir, ckpt_id, split):
     )
 
 
-def evaluate_saved_tagger(spark: SparkSession, tables_dir: str, ckpt_id: int = TAGGER_CKPT) -> DataFrame:
-    """Per split: sentences, scored tokens, mean cross-entropy and accuracy of the saved tagger."""
-    scored = _treebank_predictions(spark, tables_dir, ckpt_id, None)
+def evaluate_tagger(spark: SparkSession, sentences: DataFrame, model: SavedModel) -> DataFrame:
+    """Per split of treebank sentences: sentences, scored tokens, mean cross-entropy and accuracy.
+
+    Tokens whose gold tag the model does not know are read but not scored.
+    """
+    keys = ["split", "file", "first_line_no"]
+    scored = tag_tokens(spark, sentences, model, keys, "words", "ptbtags")
     known = F.col("gold_known")
     per = scored.groupBy("split").agg(
-        F.count_distinct("file", "first_line_no").alias("sentences"),
+        F.count_if(F.col("pos") == 0).alias("sentences"),
         F.count_if(known).alias("tokens"),
         F.avg(F.when(known, -F.col("gold_log_prob"))).alias("loss"),
-        F.sum(F.when(known, (F.col("pred") == F.col("gold")).cast("int"))).alias("_hits"),
-    )
-    sentences = treebank_jobs.treebank_sentences(spark, tables_dir).groupBy("split").agg(
-        F.count(F.lit(1)).alias("sentences")
-    )
-    return sentences.join(per.drop("sentences"), "split", "left").select(
-        "split",
-        "sentences",
-        F.coalesce("tokens", F.lit(0)).cast("long").alias("tokens"),
-        F.when(F.col("tokens") > 0, F.col("loss")).alias("loss"),
-        F.when(F.col("tokens") > 0, F.col("_hits") / F.col("tokens")).alias("accuracy"),
+        F.avg(F.when(known, (F.col("pred") == F.col("gold")).cast("int"))).alias("accuracy"),
     )
+    return per.select("split", "sentences", "tokens", "loss", "accuracy")
+
+
+def evaluate_saved_tagger(spark: SparkSession, tables_dir: str, ckpt_id: int = TAGGER_CKPT) -> DataFrame:
+    """Per split: sentences, scored tokens, mean cross-entropy and accuracy of the saved tagger."""
+    return evaluate_tagger(spark, _treebank_split(spark, tables_dir, None), saved_model(spark, tables_dir, ckpt_id))
 
 
 def prediction_report(spark: SparkSession, tables_dir: str, ckpt_id: int = TAGGER_CKPT) -> DataFrame:
@@ -279,7 +281,11 @@ def tag_requests(spark: SparkSession, requests: DataFrame, model: SavedModel) ->
 def tag_raw_sentences(spark: SparkSession, tables_dir: str, ckpt_id: int = TAGGER_CKPT, out_dir: str | None = None) -> DataFrame:
     """Tag every distinct request with the saved tagger; rejected requests written apart."""
     out = work_dir(spark, "tag_raw_sentences", out_dir)
-    model = saved_model(spark, tables_dir, ckpt_id)
+    return tag_accepted_requests(spark, tables_dir, saved_model(spark, tables_dir, ckpt_id), out)
+
+
+def tag_accepted_requests(spark: SparkSession, tables_dir: str, model: SavedModel, out: str) -> DataFrame:
+    """Tag every distinct request with ``model``; rejected ones go to ``rejected`` in the output folder."""
     reqs = request_tokens(spark, tables_dir).persist()
     reqs.where(F.col("source") == "rejected").select(
         "request_id", F.lit("no text and no tokens").alias("reason")

@@ -136,6 +136,37 @@ def length_buckets(spark: SparkSession, tables_dir: str, batch_size: int = BATCH
     return b.select("split", "file", "first_line_no", "length", "batch_id")
 
 
+def shuffled_batches(sentences: DataFrame, batch_size: int, pool_batches: int, epochs: int, seed: int) -> DataFrame:
+    """Batches of similar length in a new order for every epoch: ``(epoch, file, first_line_no, length, pool, batch_id)``.
+
+    Each epoch puts all sentences (``file``, ``first_line_no``, ``length``) in a random order and cuts it into
+    pools of ``pool_batches`` batches. A pool is sorted by length, cut into batches, and these come in random
+    order. All random numbers are hashes of the seed, the epoch and the row, so the same seed gives the same
+    batches however the data is divided. Windows run over one pool at a time.
+    """
+    n = sentences.count()
+    drawn = lambda *what: F.xxhash64(F.lit(seed), "epoch", *what)
+    each = sentences.select("file", "first_line_no", "length", F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"))
+    each = each.withColumn("_drawn", drawn("file", "first_line_no"))
+    ranked = with_global_rank(range_sorted(each, ["epoch", "_drawn", "file", "first_line_no"]), "_rank")
+    pooled = ranked.withColumn("pool", F.floor((F.col("_rank") - (F.col("epoch") - 1) * n) / (batch_size * pool_batches)).cast("int"))
+    pool = Window.partitionBy("epoch", "pool")
+    place = F.row_number().over(pool.orderBy("length", "_drawn", "file", "first_line_no"))
+    cut = pooled.withColumn("_batch", F.floor((place - 1) / batch_size))
+    shuffled = F.dense_rank().over(pool.orderBy(drawn("pool", "_batch"), "_batch")) - 1
+    return cut.withColumn("batch_id", F.col("pool").cast("long") * pool_batches + shuffled).select(
+        "epoch", "file", "first_line_no", "length", "pool", "batch_id"
+    )
+
+
+def shuffled_training_batches(
+    spark: SparkSession, tables_dir: str, batch_size: int = BATCH_SIZE, pool_batches: int = 100, epochs: int = 10, seed: int = 0
+) -> DataFrame:
+    """The treebank's train sentences in shuffled batches of similar length for ten training epochs."""
+    train = treebank_sentences(spark, tables_dir, "train").select("file", "first_line_no", F.size("words").alias("length"))
+    return shuffled_batches(train, batch_size, pool_batches, epochs, seed)
+
+
 def pad_batches(spark: SparkSession, tables_dir: str, batch_size: int = BATCH_SIZE, split: str = "valid") -> DataFrame:
     """Validation sentences encoded to word and tag ids, right-padded to their batch's longest.
 

@@ -12,20 +12,42 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
 
-TENSORS = [
-    "embedding.weight",
-    "lstm.weight_ih_l0",
-    "lstm.weight_hh_l0",
-    "lstm.bias_ih_l0",
-    "lstm.bias_hh_l0",
-    "linear.weight",
-    "linear.bias",
-]
+BIDIRECTIONAL = "bilstm_tagger"
+OPTIMIZER = "adam."  # prefix of saved optimizer state, such as ``adam.m:linear.weight``
+
+
+def expected_tensors(t: Column, model: Column) -> Column:
+    """Every tensor that a model must have: ``(kind, param, dims)``.
+
+    ``t`` maps the saved tensors' names to their summaries. Taggers that read both directions have as
+    many layers as their tensors name, each with its own weights per direction; the layers above the
+    first read both directions' outputs. All other models have one layer and one direction.
+    """
+    both = model == BIDIRECTIONAL
+    size = lambda name, i: F.get(t[name]["shape"], i)
+    v, e, h, k = size("embedding.weight", 0), size("embedding.weight", 1), size("lstm.weight_hh_l0", 1), size("linear.weight", 0)
+    width = h * F.when(both, 2).otherwise(1)
+    numbers = F.transform(F.map_keys(t), lambda name: F.regexp_extract(name, r"^lstm\..*_l(\d+)(_reverse)?$", 1))
+    top = F.when(both, F.coalesce(F.array_max(F.transform(numbers, lambda n: n.try_cast("int"))), F.lit(0))).otherwise(0)
+
+    def entry(kind, param, *dims):
+        return F.struct(F.lit(kind).alias("kind"), param.alias("param"), F.array(*dims).alias("dims"))
+
+    def direction(layer, suffix):
+        named = lambda part: F.concat(F.lit(f"lstm.{part}_l"), layer.cast("string"), suffix)
+        reads = F.when(layer == 0, e).otherwise(width)
+        biases = [entry("bias", named(part), 4 * h) for part in ("bias_ih", "bias_hh")]
+        return F.array(entry("ih", named("weight_ih"), 4 * h, reads), entry("hh", named("weight_hh"), 4 * h, h), *biases)
+
+    suffixes = F.when(both, F.array(F.lit(""), F.lit("_reverse"))).otherwise(F.array(F.lit("")))
+    layers = F.transform(F.sequence(F.lit(0), top), lambda n: F.flatten(F.transform(suffixes, lambda s: direction(n, s))))
+    ends = [entry("embedding", F.lit("embedding.weight"), v, e), entry("linear", F.lit("linear.weight"), k, width)]
+    return F.concat(F.array(*ends, entry("linear", F.lit("linear.bias"), k)), F.flatten(layers))
 
 
 def tensor_summary(checkpoints: DataFrame) -> DataFrame:
@@ -44,10 +66,10 @@ def tensor_summary(checkpoints: DataFrame) -> DataFrame:
 def validate_checkpoints(checkpoints: DataFrame, vocab: DataFrame) -> DataFrame:
     """One row per ckpt_id: model, epoch, V, E, H, K, valid and the first failed check.
 
-    Checks, in order: all seven tensors present; blocks numbered 0, 1, ... without gaps
-    or repeats, with one shape; value counts equal the shape's product; lstm input
-    weights [4H, E]; recurrent weights [4H, H]; biases [4H]; linear [K, H] and [K];
-    word ids 0..V-1 once each; K equals the tag vocabulary size (tagger) or V.
+    Checks, in order: all tensors present (see ``expected_tensors``); blocks numbered 0, 1, ... without
+    gaps or repeats, with one shape; value counts equal the shape's product; lstm input weights
+    [4H, E]; recurrent weights [4H, H]; biases [4H]; linear [K, H] and [K]; word ids 0..V-1 once each;
+    K equals the tag vocabulary size (tagger) or V; saved optimizer state has its weights' shapes.
     """
     summary = tensor_summary(checkpoints)
     info = F.struct("n_rows", "n_blocks", "min_block", "max_block", "n_shapes", "shape", "n_values")
@@ -70,31 +92,29 @@ def validate_checkpoints(checkpoints: DataFrame, vocab: DataFrame) -> DataFrame:
 
     v, e = dim("embedding.weight", 0), dim("embedding.weight", 1)
     h, k = dim("lstm.weight_hh_l0", 1), dim("linear.weight", 0)
-    present = F.forall(F.array(*[F.lit(p) for p in TENSORS]), lambda p: F.map_contains_key(F.col("t"), p))
+    df = df.withColumn("expected", expected_tensors(F.col("t"), F.col("model")))
+    state = F.filter(F.map_keys("t"), lambda name: name.startswith(OPTIMIZER))
+    used = F.concat(F.transform("expected", lambda x: x["param"]), state)
+    present = F.forall("expected", lambda x: F.map_contains_key(F.col("t"), x["param"]))
     blocks_ok = F.forall(
-        F.array(*[F.lit(p) for p in TENSORS]),
+        used,
         lambda p: (F.col("t")[p]["n_rows"] == F.col("t")[p]["n_blocks"])
         & (F.col("t")[p]["min_block"] == 0)
         & (F.col("t")[p]["max_block"] == F.col("t")[p]["n_blocks"] - 1)
         & (F.col("t")[p]["n_shapes"] == 1),
     )
     counts_ok = F.forall(
-        F.array(*[F.lit(p) for p in TENSORS]),
+        used,
         lambda p: F.col("t")[p]["n_values"]
         == F.aggregate(F.col("t")[p]["shape"], F.lit(1).cast("long"), lambda acc, x: acc * x),
     )
 
-    def shape_is(name, *dims):
-        s = t(name)["shape"]
-        cond = F.size(s) == len(dims)
-        for i, d in enumerate(dims):
-            cond = cond & F.coalesce(F.get(s, i) == d, F.lit(False))
-        return cond
-
-    ih_ok = shape_is("lstm.weight_ih_l0", F.lit(4) * h, e)
-    hh_ok = shape_is("lstm.weight_hh_l0", F.lit(4) * h, h)
-    bias_ok = shape_is("lstm.bias_ih_l0", F.lit(4) * h) & shape_is("lstm.bias_hh_l0", F.lit(4) * h)
-    linear_ok = shape_is("linear.weight", k, h) & shape_is("linear.bias", k)
+    def fits(kind):
+        own = F.filter("expected", lambda x: x["kind"] == kind)
+        return F.forall(own, lambda x: F.coalesce(F.col("t")[x["param"]]["shape"] == x["dims"], F.lit(False)))
+
+    ih_ok, hh_ok, bias_ok, linear_ok = (fits(kind) for kind in ("ih", "hh", "bias", "linear"))
+    state_ok = F.forall(state, lambda p: F.col("t")[p]["shape"] == F.col("t")[F.substring_index(p, ":", -1)]["shape"])
     vocab_ok = (
         F.col("w_rows").isNotNull()
         & (F.col("w_rows") == v)
@@ -113,6 +133,7 @@ def validate_checkpoints(checkpoints: DataFrame, vocab: DataFrame) -> DataFrame:
         ("linear layer is not [K, H] and [K]", linear_ok),
         ("word vocabulary ids are not 0..V-1", vocab_ok),
         ("outputs differ from tag or word vocabulary size", outputs_ok),
+        ("optimizer state does not fit its weights", state_ok),
     ]
     reason = F.lit(None).cast("string")
     for name, ok in reversed(checks):
@@ -137,7 +158,7 @@ def load_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @dataclass
 class SavedModel:
-    """A validated model: NumPy tensors (float64) and its vocabularies as tables."""
+    """A validated model: NumPy tensors (float64), its vocabularies as tables, and what training needs to go on."""
 
     ckpt_id: int
     model: str
@@ -146,6 +167,7 @@ class SavedModel:
     words: DataFrame
     tags: DataFrame | None
     settings: dict = field(default_factory=dict)
+    optimizer: dict = field(default_factory=dict)
 
     @property
     def hidden(self) -> int:
@@ -169,19 +191,19 @@ def read_saved_model(spark: SparkSession, checkpoints: DataFrame, vocab: DataFra
         raise ValueError(f"checkpoint {ckpt_id} not found")
     if not check[0]["valid"]:
         raise ValueError(f"checkpoint {ckpt_id} is invalid: {check[0]['reason']}")
-    rows = ck.select("param", "block", "shape", "values").collect()
+    # Through Arrow the values stay arrays of floats and never become Python objects.
+    rows = ck.select("param", "block", "shape", "values").toArrow().combine_chunks().sort_by([("param", "ascending"), ("block", "ascending")])
     parts: dict = {}
     shapes: dict = {}
-    for r in rows:
-        parts.setdefault(r["param"], []).append((r["block"], r["values"]))
-        shapes[r["param"]] = tuple(r["shape"])
-    tensors = {}
-    for p, blocks in parts.items():
-        flat = np.concatenate([np.asarray(v, dtype=np.float32) for _, v in sorted(blocks, key=lambda b: b[0])])
-        tensors[p] = flat.reshape(shapes[p]).astype(np.float64)
+    for param, shape, values in zip(rows["param"].to_pylist(), rows["shape"].to_pylist(), rows["values"]):
+        parts.setdefault(param, []).append(values.values.to_numpy(zero_copy_only=False))
+        shapes[param] = shape
+    whole = {p: np.concatenate(blocks).reshape(shapes[p]) for p, blocks in parts.items()}
+    tensors = {p: a.astype(np.float64) for p, a in whole.items() if not p.startswith(OPTIMIZER)}
+    optimizer = {p[len(OPTIMIZER) :]: a for p, a in whole.items() if p.startswith(OPTIMIZER)}
     words = vo.where(F.col("kind") == "word").select("token", "id")
     tags = vo.where(F.col("kind") == "tag").select(F.col("token").alias("tag"), "id")
-    return SavedModel(int(ckpt_id), check[0]["model"], int(check[0]["epoch"]), tensors, words, tags)
+    return SavedModel(int(ckpt_id), check[0]["model"], int(check[0]["epoch"]), tensors, words, tags, optimizer=optimizer)
 
 
 def saved_model(spark: SparkSession, tables_dir: str, ckpt_id: int) -> SavedModel:
@@ -190,6 +212,18 @@ def saved_model(spark: SparkSession, tables_dir: str, ckpt_id: int) -> SavedMode
     )
 
 
+def read_checkpoint(spark: SparkSession, path: str, ckpt_id: int = 0) -> SavedModel:
+    """Load what ``write_checkpoint`` wrote: a validated model with its settings and optimizer state."""
+    model = read_saved_model(spark, spark.read.parquet(f"{path}/tensors"), spark.read.parquet(f"{path}/vocab"), ckpt_id)
+    model.settings = dict(spark.read.parquet(f"{path}/settings").collect())
+    layers = int(model.settings.get("layers", 1))
+    if f"lstm.weight_ih_l{layers - 1}" not in model.tensors:
+        raise ValueError(f"{path} has less than the {layers} layers that its settings name")
+    if "adam_step" in model.settings:
+        model.optimizer["step"] = int(model.settings["adam_step"])
+    return model
+
+
 def write_checkpoint(spark: SparkSession, tensors: DataFrame, vocab: DataFrame, settings: dict, path: str) -> None:
     """Write a checkpoint's tensor rows, vocabulary rows and settings as three tables."""
     tensors.write.mode("overwrite").parquet(f"{path}/tensors")

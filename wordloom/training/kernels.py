@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import numpy as np
 
-from ..models.lstm import log_softmax, sigmoid
+from ..models.lstm import sigmoid, times
 
 
 def _outer_sum(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Sum over batch and time of outer products: a [B, T, X], b [B, T, Y] -> [X, Y] (one BLAS call)."""
     return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
 
+
+_PIECE = 1 << 15
+
 PARAMS = [
     "embedding.weight",
     "lstm.weight_ih_l0",
@@ -55,7 +58,7 @@ def loss_and_grads(p: dict, ids: np.ndarray, targets: np.ndarray, mask: np.ndarr
     hid = p["lstm.weight_hh_l0"].shape[1]
     w_ih, w_hh, w_lin = p["lstm.weight_ih_l0"], p["lstm.weight_hh_l0"], p["linear.weight"]
     x = p["embedding.weight"][ids]
-    zx = x @ w_ih.T + p["lstm.bias_ih_l0"] + p["lstm.bias_hh_l0"]
+    zx = times(x, w_ih.T) + p["lstm.bias_ih_l0"] + p["lstm.bias_hh_l0"]
     dt = w_hh.dtype
     h = np.zeros((b, hid), dtype=dt) if h0 is None else h0.astype(dt)
     c = np.zeros((b, hid), dtype=dt) if c0 is None else c0.astype(dt)
@@ -66,7 +69,8 @@ def loss_and_grads(p: dict, ids: np.ndarray, targets: np.ndarray, mask: np.ndarr
     c_prev = np.empty((b, t, hid), dtype=dt)
     for s in range(t):
         h_prev[:, s], c_prev[:, s] = h, c
-        z = zx[:, s] + h @ w_hh.T
+        # With few rows, this order of the product is about twice as fast as h @ w_hh.T.
+        z = zx[:, s] + (w_hh @ h.T).T
         i = sigmoid(z[:, :hid])
         f = sigmoid(z[:, hid : 2 * hid])
         g = np.tanh(z[:, 2 * hid : 3 * hid])
@@ -75,21 +79,25 @@ def loss_and_grads(p: dict, ids: np.ndarray, targets: np.ndarray, mask: np.ndarr
         h = o * np.tanh(c)
         gates[:, s] = np.concatenate([i, f, g, o], axis=1)
         hs[:, s], cs[:, s] = h, c
-    scores = hs @ w_lin.T + p["linear.bias"]
-    lp = log_softmax(scores)
+    ds = times(hs, w_lin.T)
+    ds += p["linear.bias"]
     m = mask.astype(dt)
     n = max(float(m.sum()), 1.0)
-    picked = np.take_along_axis(lp, targets[..., None], axis=2)[..., 0]
-    loss_sum = float(-(picked * m).sum())
-    n_correct = int(((lp.argmax(axis=2) == targets) & mask).sum())
-    ds = np.exp(lp)
-    np.put_along_axis(ds, targets[..., None], np.take_along_axis(ds, targets[..., None], axis=2) - 1.0, axis=2)
-    ds *= (m / n)[..., None]
+    n_correct = int(((ds.argmax(axis=2) == targets) & mask).sum())
+    # From scores to probabilities to gradients in one array, the largest of all.
+    ds -= ds.max(axis=2, keepdims=True)
+    picked = np.take_along_axis(ds, targets[..., None], axis=2)[..., 0]
+    np.exp(ds, out=ds)
+    total = ds.sum(axis=2)
+    loss_sum = float(((np.log(total) - picked) * m).sum())
+    ds *= (m / (n * total))[..., None]
+    np.put_along_axis(ds, targets[..., None], np.take_along_axis(ds, targets[..., None], axis=2) - (m / n)[..., None], axis=2)
     grads = {
         "linear.weight": _outer_sum(ds, hs),
         "linear.bias": ds.sum(axis=(0, 1)),
     }
-    dh_out = ds @ w_lin
+    dh_out = times(ds, w_lin)
+    w_back = np.ascontiguousarray(w_hh.T)
     dzs = np.empty((b, t, 4 * hid), dtype=dt)
     dh_next = np.zeros((b, hid), dtype=dt)
     dc_next = np.zeros((b, hid), dtype=dt)
@@ -105,13 +113,13 @@ def loss_and_grads(p: dict, ids: np.ndarray, targets: np.ndarray, mask: np.ndarr
             [di * i * (1 - i), df * f * (1 - f), dg * (1 - g * g), do * o * (1 - o)], axis=1
         )
         dzs[:, s] = dz
-        dh_next = dz @ w_hh
+        dh_next = (w_back @ dz.T).T
     grads["lstm.weight_hh_l0"] = _outer_sum(dzs, h_prev)
     grads["lstm.weight_ih_l0"] = _outer_sum(dzs, x)
     db = dzs.sum(axis=(0, 1))
     grads["lstm.bias_ih_l0"] = db
     grads["lstm.bias_hh_l0"] = db.copy()
-    dx = dzs @ w_ih
+    dx = times(dzs, w_ih)
     demb = np.zeros_like(p["embedding.weight"])
     np.add.at(demb, ids.ravel(), dx.reshape(-1, dx.shape[-1]))
     grads["embedding.weight"] = demb
@@ -119,12 +127,13 @@ def loss_and_grads(p: dict, ids: np.ndarray, targets: np.ndarray, mask: np.ndarr
 
 
 def clip_global_norm(grads: dict, max_norm: float | None) -> dict:
+    """Scale all gradients in place so that their common norm is ``max_norm`` at most."""
     if not max_norm:
         return grads
-    total = np.sqrt(sum(float((g * g).sum()) for g in grads.values()))
+    total = np.sqrt(sum(float(np.vdot(g, g)) for g in grads.values()))
     if total > max_norm:
-        scale = float(max_norm / (total + 1e-6))
-        return {k: g * scale for k, g in grads.items()}
+        for g in grads.values():
+            g *= g.dtype.type(max_norm / (total + 1e-6))
     return grads
 
 
@@ -134,19 +143,34 @@ def sgd_step(p: dict, grads: dict, state: dict, lr: float) -> None:
 
 
 def adam_step(p: dict, grads: dict, state: dict, lr: float, b1=0.9, b2=0.999, eps=1e-8) -> None:
-    """Adam with bias correction; ``state`` holds m, v per parameter and the step count."""
+    """Adam with bias correction; ``state`` holds m, v per parameter and the step count.
+
+    Everything is updated in place, in pieces that fit the processor's cache, so each number is read
+    from memory once.
+    """
     state["step"] = state.get("step", 0) + 1
     step = state["step"]
+    rate, scale = lr / (1 - b1**step), 1 / np.sqrt(1 - b2**step)
     for k, g in grads.items():
         m = state.setdefault("m:" + k, np.zeros_like(p[k]))
         v = state.setdefault("v:" + k, np.zeros_like(p[k]))
-        m *= b1
-        m += (1 - b1) * g
-        v *= b2
-        v += (1 - b2) * g * g
-        mhat = m / (1 - b1**step)
-        vhat = v / (1 - b2**step)
-        p[k] -= (lr * mhat / (np.sqrt(vhat) + eps)).astype(p[k].dtype)
+        flat = [np.ravel(np.ascontiguousarray(x)) for x in (p[k], g.astype(p[k].dtype, copy=False), m, v)]
+        buffer = np.empty(min(_PIECE, flat[0].size), flat[0].dtype)
+        for at in range(0, flat[0].size, _PIECE):
+            own, grad, mean, square = (x[at : at + _PIECE] for x in flat)
+            new = buffer[: len(own)]
+            mean *= b1
+            mean += np.multiply(grad, 1 - b1, out=new)
+            square *= b2
+            np.multiply(grad, grad, out=new)
+            new *= 1 - b2
+            square += new
+            np.sqrt(square, out=new)
+            new *= scale
+            new += eps
+            np.divide(mean, new, out=new)
+            new *= rate
+            own -= new
 
 
 def predict(p: dict, ids: np.ndarray, h0=None, c0=None):
