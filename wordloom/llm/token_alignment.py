@@ -24,7 +24,7 @@ from ..session import ensure_workers_can_import, work_dir
 from .shingles import slices
 from .tokens import split_words
 
-_TOGETHER = 20_000
+_TOGETHER = 4_000
 _CHUNK = pa.schema(
     [("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_words", pa.list_(pa.int32())), ("words", pa.binary())]
     + [("sizes", pa.binary()), ("groups", pa.list_(pa.string())), ("links", pa.binary())]
@@ -205,7 +205,7 @@ def shared_aligner(docs: DataFrame, byte_level_file: str, piece_file: str) -> Ca
     return lambda: _aligner(*shared.value)
 
 
-def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, chunk_chars: int = 5_000_000) -> DataFrame:
+def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, chunk_chars: int = 3_500_000) -> DataFrame:
     """The token groups of every document of ``docs`` (``doc_id``, ``text``), and how usual its links are.
 
     Both sides read a space and then the text. A group ends wherever tokens of both sides end.

@@ -6,7 +6,7 @@ log-count ratio between toxic and other documents; logistic regression weighs th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root, ensure_workers_can_import
 from .char_grams import gram_hashes
+from .tokens import balanced
 
 _BITS = 20
 
@@ -36,11 +37,18 @@ class ToxicityModel:
         return _distinct_pairs(texts, self.gram, self.position, len(self.weights))
 
     def score(self, texts: Sequence[str | None]) -> np.ndarray:
-        owner, feature = self.features(texts)
-        z = self.intercept + np.bincount(owner, self.weights[feature], minlength=len(texts))
+        z = np.full(len(texts), self.intercept)
+        for a, b in _steps(texts):
+            owner, feature = self.features(texts[a:b])
+            z[a:b] += np.bincount(owner, self.weights[feature], minlength=b - a)
         return 1 / (1 + np.exp(-np.clip(z, -500, 500)))
 
 
+def _steps(texts: Sequence[str | None]) -> Iterator[tuple[int, int]]:
+    """Ranges of about half a million characters, so that working memory does not follow the batch."""
+    return balanced([t or "" for t in texts], 1 << 19)
+
+
 def _distinct_pairs(texts, gram: int, position: np.ndarray | None, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of text and hash bucket, or of text and feature where ``position`` maps buckets."""
     found = [np.empty(0, np.int64)]
@@ -92,10 +100,12 @@ def train_toxicity(
     def count_documents(batches):
         n = np.zeros((2, 1 << _BITS), np.int64)
         for pdf in batches:
-            owner, bucket = _distinct_pairs(pdf["text"].tolist(), gram, None, 1 << _BITS)
-            label = pdf["toxic"].to_numpy()[owner]
-            for c in (0, 1):
-                n[c] += np.bincount(bucket[label == c], minlength=1 << _BITS)
+            texts, labels = pdf["text"].tolist(), pdf["toxic"].to_numpy()
+            for a, b in _steps(texts):
+                owner, bucket = _distinct_pairs(texts[a:b], gram, None, 1 << _BITS)
+                label = labels[a:b][owner]
+                for c in (0, 1):
+                    n[c] += np.bincount(bucket[label == c], minlength=1 << _BITS)
         used = np.flatnonzero(n.any(axis=0))
         yield pd.DataFrame({"bucket": used, "clean": n[0, used], "toxic": n[1, used]})
 
@@ -121,8 +131,11 @@ def train_toxicity(
 
     @F.pandas_udf("array<int>")
     def present(texts: pd.Series) -> pd.Series:
-        owner, feature = found.features(texts.tolist())
-        return pd.Series(np.split(feature.astype(np.int32), np.searchsorted(owner, np.arange(1, len(texts)))))
+        whole, own = texts.tolist(), []
+        for a, b in _steps(whole):
+            owner, feature = found.features(whole[a:b])
+            own += np.split(feature.astype(np.int32), np.searchsorted(owner, np.arange(1, b - a)))
+        return pd.Series(own)
 
     as_vector = F.udf(lambda f: Vectors.sparse(len(ratio), f, ratio[f]), VectorUDT())
     rows = sample.select(as_vector(present("text")).alias("features"), F.col("toxic").cast("double").alias("label"))
