@@ -17,7 +17,7 @@ _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 _BYTE[65:91] = _BYTE[97:123]
 _SEPARATOR = np.isin(np.arange(256), [32, *range(9, 14)])
 _BASE = 0x9E3779B97F4A7C15
-_SLICE = 1 << 20
+_SLICE = 1 << 19
 
 
 def slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
