@@ -137,8 +137,10 @@ def train_toxicity(
             own += np.split(feature.astype(np.int32), np.searchsorted(owner, np.arange(1, b - a)))
         return pd.Series(own)
 
+    # Kept in between: the fit reads its rows more than once, and one task then needs one Python worker, not two.
+    numbered = sample.select(present("text").alias("found"), F.col("toxic").cast("double").alias("label")).checkpoint()
     as_vector = F.udf(lambda f: Vectors.sparse(len(ratio), f, ratio[f]), VectorUDT())
-    rows = sample.select(as_vector(present("text")).alias("features"), F.col("toxic").cast("double").alias("label"))
+    rows = numbered.select(as_vector("found").alias("features"), "label")
     fitted = LogisticRegression(maxIter=60, regParam=1e-3, standardization=False).fit(rows)
     return ToxicityModel(gram, position, fitted.coefficients.toArray() * ratio, float(fitted.intercept))
 
