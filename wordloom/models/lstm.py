@@ -146,20 +146,40 @@ def draw(log_probs: np.ndarray, u: np.ndarray) -> np.ndarray:
     return np.minimum(idx, log_probs.shape[1] - 1)
 
 
+def draw_words(p: dict, h: np.ndarray, c: np.ndarray, keys: np.ndarray, n_words: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Draw ``n_words`` ids per row from the given state on, each read before the next, and the sum of their log-probabilities."""
+    out, total = np.empty((len(keys), n_words), dtype=np.int64), np.zeros(len(keys))
+    for step in range(n_words):
+        if step:
+            h, c = lstm_step(p, input_projection(p, out[:, step - 1 : step])[:, 0], h, c)
+        lp = output_log_probs(p, h)
+        out[:, step] = draw(lp, uniforms(seed, keys, step))
+        total += lp[np.arange(len(keys)), out[:, step]]
+    return out, total
+
+
+def _zero_state(p: dict, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    w_hh = p["lstm.weight_hh_l0"]
+    return np.zeros((rows, w_hh.shape[1]), w_hh.dtype), np.zeros((rows, w_hh.shape[1]), w_hh.dtype)
+
+
 def generate(p: dict, sample_ids: np.ndarray, n_words: int, seed: int) -> np.ndarray:
     """[samples, n_words] ids: a uniformly drawn first input (not emitted), then each draw fed back."""
     v = p["embedding.weight"].shape[0]
-    hidden, dt = p["lstm.weight_hh_l0"].shape[1], p["lstm.weight_hh_l0"].dtype
-    b = len(sample_ids)
     first = np.minimum((uniforms(seed, sample_ids, -1) * v).astype(np.int64), v - 1)
-    h = np.zeros((b, hidden), dtype=dt)
-    c = np.zeros((b, hidden), dtype=dt)
-    current = first
-    out = np.empty((b, n_words), dtype=np.int64)
-    for step in range(n_words):
-        zx = input_projection(p, current[:, None])[:, 0]
-        h, c = lstm_step(p, zx, h, c)
-        lp = output_log_probs(p, h)
-        current = draw(lp, uniforms(seed, sample_ids, step))
-        out[:, step] = current
-    return out
+    h, c = lstm_step(p, input_projection(p, first[:, None])[:, 0], *_zero_state(p, len(sample_ids)))
+    return draw_words(p, h, c, sample_ids, n_words, seed)[0]
+
+
+def complete(p: dict, texts: list[np.ndarray], keys: np.ndarray, n_words: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Read each id sequence from zero state, then draw ``n_words`` ids that follow it (see ``draw_words``)."""
+    lengths = np.array([len(t) for t in texts])
+    order = np.argsort(-lengths, kind="stable")
+    h, c = _zero_state(p, len(texts))
+    for step in range(lengths.max(initial=0)):
+        # Longest first, so the sequences that go on are always the first ones.
+        n = int((lengths > step).sum())
+        ids = np.array([[texts[i][step]] for i in order[:n]])
+        h[:n], c[:n] = lstm_step(p, input_projection(p, ids)[:, 0], h[:n], c[:n])
+    back = np.argsort(order)
+    return draw_words(p, h[back], c[back], keys, n_words, seed)

@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.window import Window
 
 from ..session import checkpoint_root
 
@@ -170,6 +171,50 @@ def forward_fill(
     return joined.mapInPandas(fill, schema).drop("_carry")
 
 
+def fill_down(
+    rows: DataFrame, columns: Sequence[str], file: str = "file", row_no: str = "row_no", across_files: bool = True, block_rows: int = 100_000
+) -> DataFrame:
+    """Replace nulls by the last non-null value above them, in each of ``columns`` on its own.
+
+    Returns one row per ``(file, row_no)``, which must not be null and whose rows must be copies: both
+    columns and ``columns``, filled, and ``filled``, the names of the columns that got a value. The order
+    is file, then row number; without ``across_files``, each file starts anew. Leading nulls stay null.
+
+    Each file is cut into blocks of ``block_rows`` row numbers, which are filled in parallel. Only the
+    last values of blocks are carried on, first within files, then from file to file (one row per file).
+    The result does not depend on the size of the blocks.
+    """
+    last, carried = [f"_last_{c}" for c in columns], [f"_carried_{c}" for c in columns]
+    block = Window.partitionBy(file, "_block").orderBy(row_no)
+    so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # No join below can add a null check of its own to a scan, so all of them read the same shuffle.
+    number = F.coalesce(F.floor(F.col(row_no) / block_rows), F.lit(0))
+    known = rows.where(F.col(file).isNotNull() & F.col(row_no).isNotNull())
+    inside = known.select(file, row_no, *columns, number.alias("_block")).select(
+        "*", F.lead(row_no).over(block).alias("_next"), *[F.last(c, True).over(so_far).alias(n) for c, n in zip(columns, last)]
+    )
+
+    def above(values: DataFrame, window, names: Sequence[str]) -> DataFrame:
+        before = window.rowsBetween(Window.unboundedPreceding, -1)
+        return values.select("*", *[F.last(v, True).over(before).alias(n) for v, n in zip(last, names)])
+
+    ends = inside.where("_next is null").select(file, "_block", *last)
+    blocks = above(ends, Window.partitionBy(file).orderBy("_block"), carried).drop(*last)
+    if across_files:
+        in_order = Window.partitionBy(file).orderBy("_block")
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        file_ends = ends.select(
+            file, F.lead("_block").over(in_order).alias("_next"), *[F.last(n, True).over(whole).alias(n) for n in last]
+        ).where("_next is null")
+        earlier = [f"_earlier_{c}" for c in columns]
+        files = above(file_ends, Window.orderBy(file), earlier).select(file, *earlier)
+        blocks = blocks.join(files, file).select(file, "_block", *[F.coalesce(c, e).alias(c) for c, e in zip(carried, earlier)])
+    once = inside.where(F.col("_next").isNull() | (F.col("_next") != F.col(row_no)))
+    values = {c: F.coalesce(n, k) for c, n, k in zip(columns, last, carried)}
+    got = F.array(*[F.when(F.col(c).isNull() & v.isNotNull(), F.lit(c)) for c, v in values.items()])
+    return once.join(blocks, [file, "_block"]).select(file, row_no, *[v.alias(c) for c, v in values.items()], F.array_compact(got).alias("filled"))
+
+
 def with_prefix_sum(numbered: DataFrame, weight_col: str, out_col: str) -> DataFrame:
     """Add the exclusive running sum of ``weight_col`` in the order of ``range_sorted``.
 

@@ -26,8 +26,11 @@ from pyspark.sql.types import (
 from ..functions.tags import EOS, PAD, UNK
 from ..functions.text import detokenize_piece, has_text, lowercase_tokens, tokenize_text
 from ..models import lstm
+from ..operators.sampling import draw_index
 from ..session import ensure_workers_can_import, read_table, work_dir
 from ..sources.checkpoints import SavedModel, saved_model
+from ..sources.text_lines import read_text_lines
+from ..sources.vectors import parse_vector_lines, pick_vectors
 from ..training import bilstm
 from . import csv_tagging, language_model_data, treebank_jobs
 
@@ -166,6 +169,24 @@ def score_tokens(spark: SparkSession, tables_dir: str, ckpt_id: int = TAGGER_CKP
     return scored.select("file", "first_line_no", "pos", "log_probs")
 
 
+def sample_taggings(spark: SparkSession, tables_dir: str, ckpt_id: int = TAGGER_CKPT, draws: int = 10, seed: int = 0) -> DataFrame:
+    """Tags of every treebank test token drawn ``draws`` times from the saved tagger's scores.
+
+    Where the tagger is unsure, the draws differ. ``prob`` is the drawn tag's probability among all tags
+    but padding, which is never drawn.
+    """
+    names = {int(r["id"]): r["tag"] for r in saved_model(spark, tables_dir, ckpt_id).tags.collect()}
+    tags = F.array(*[F.lit(names[i]) for i in range(len(names))])
+    allowed = F.transform("log_probs", lambda x, i: F.when(F.get(tags, i) == PAD, F.lit(float("-inf"))).otherwise(x))
+    total = F.aggregate("allowed", F.lit(0.0), lambda acc, x: acc + F.exp(x))
+    token = [F.col(c) for c in ("file", "first_line_no", "pos")]
+    scored = score_tokens(spark, tables_dir, ckpt_id).select(*token, allowed.alias("allowed")).select("*", total.alias("total"))
+    drawn = scored.select("*", F.explode(F.sequence(F.lit(0), F.lit(draws - 1))).alias("draw")).select(
+        "*", draw_index(F.col("allowed"), [*token, F.col("draw")], seed).alias("i")
+    )
+    return drawn.select(*token, "draw", F.get(tags, "i").alias("tag"), (F.exp(F.get("allowed", "i")) / F.col("total")).alias("prob"))
+
+
 def _treebank_predictions(spark, tables_dir, ckpt_id, split):
     model = saved_model(spark, tables_dir, ckpt_id)
     return tag_tokens(
@@ -444,6 +465,40 @@ def generate_text_batch(
     return generate_samples(spark, model, ids, n_words, seed)
 
 
+def complete_requests(spark: SparkSession, requests: DataFrame, model: SavedModel, n_words: int, seed: int) -> DataFrame:
+    """Let a language model read accepted requests ``(request_id, source, tokens)`` and go on writing.
+
+    Returns ``request_id``, ``n_read``, the drawn ``words`` and the sum of their log-probabilities.
+    """
+    bc = _broadcast(spark, model_bundle(model))
+    accepted = requests.where(F.col("source") != "rejected").select("request_id", "tokens")
+
+    def run(batches):
+        import pandas as pd
+
+        b = bc.value
+        words, unk = b["words"], b["unk"]
+        names = np.empty(len(words), dtype=object)
+        names[list(words.values())] = list(words)
+        for pdf in batches:
+            for start in range(0, len(pdf), 256):
+                part = pdf.iloc[start : start + 256]
+                texts = [np.array([words.get(t, unk) for t in toks], dtype=np.int64) for toks in part["tokens"]]
+                drawn, log_prob = lstm.complete(b["tensors"], texts, part["request_id"].to_numpy(), n_words, seed)
+                yield pd.DataFrame(
+                    {"request_id": part["request_id"].to_numpy(), "n_read": [len(t) for t in texts], "words": list(names[drawn]), "log_prob": log_prob}
+                )
+
+    return accepted.mapInPandas(run, "request_id long, n_read int, words array<string>, log_prob double")
+
+
+def complete_request_text(
+    spark: SparkSession, tables_dir: str, ckpt_id: int = LANGUAGE_MODEL_CKPT, n_words: int = 200, seed: int = 0
+) -> DataFrame:
+    """Every distinct request continued by ``n_words`` words that the saved language model draws."""
+    return complete_requests(spark, request_tokens(spark, tables_dir), saved_model(spark, tables_dir, ckpt_id), n_words, seed)
+
+
 def write_sample_texts(drawn: DataFrame, path: str) -> None:
     """Write one text file per sample: a newline for <eos>, every other word with one space after it.
 
@@ -474,3 +529,29 @@ def sample_language_model_text(
     drawn = generate_samples(spark, model, ids, n_words, seed).persist()
     write_sample_texts(drawn, f"{out}/text")
     return drawn.select("sample_id", "step", "word")
+
+
+# -------------------------------------------------------------------- word vectors
+
+
+def export_word_vectors(spark: SparkSession, tables_dir: str, ckpt_id: int = TAGGER_CKPT, out_dir: str | None = None) -> DataFrame:
+    """Write the saved tagger's word vectors as a vector text file and return what the file holds.
+
+    One line per word in id order: the word, then its numbers, separated by single spaces. Words that
+    such a line can't hold, with a space or a line ending in them, go to ``left_out``. Both the file and
+    the model it comes from fit one task.
+    """
+    import pandas as pd
+
+    out = work_dir(spark, "export_word_vectors", out_dir)
+    model = saved_model(spark, tables_dir, ckpt_id)
+    weights = model.tensors["embedding.weight"].astype(np.float32)
+    vectors = spark.createDataFrame(pd.DataFrame({"id": np.arange(len(weights)), "vector": weights.tolist()}), "id long, vector array<float>")
+    fits = ~F.col("token").rlike("[ \\n\\r]")
+    model.words.where(~fits).write.mode("overwrite").parquet(f"{out}/left_out")
+    # A float's text is the shortest that reads back as the same float.
+    line = F.concat_ws(" ", "token", F.col("vector").cast("array<string>"))
+    lines = model.words.where(fits).join(vectors, "id").select("id", line.alias("value"))
+    lines.repartition(1).sortWithinPartitions("id").select("value").write.mode("overwrite").text(f"{out}/vectors")
+    parsed = parse_vector_lines(read_text_lines(spark, f"{out}/vectors"), weights.shape[1])
+    return pick_vectors(parsed).select("token", "line_no", "vector")
