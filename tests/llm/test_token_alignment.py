@@ -58,11 +58,11 @@ def expected():
     ]
 
 
-@pytest.mark.parametrize("chunk_chars", [1, 10_000])
-def test_groups_links_and_counts(spark, expected, chunk_chars):
+@pytest.mark.parametrize("chunk_chars, usual_pairs", [(1, 0), (1, 12), (10_000, 500_000)])
+def test_groups_links_and_counts(spark, expected, chunk_chars, usual_pairs):
     folder = os.environ["TOKENIZER_DIR"]
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").repartition(3)
-    rows = align_tokens(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model", chunk_chars).collect()
+    rows = align_tokens(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model", chunk_chars, usual_pairs).collect()
     assert [tuple(r)[1:] for r in sorted(rows)] == expected
 
 

@@ -173,17 +173,32 @@ def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return upto[ends] - upto[ends - lengths]
 
 
-def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of each chunk, once the corpus-wide counts of its pairs are known."""
+def _looked_up(pairs: np.ndarray, known: np.ndarray, totals: np.ndarray, into: np.ndarray) -> None:
+    """Write the totals of those ``pairs`` into ``into`` that are among the sorted ``known`` ones."""
+    if len(known):
+        at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
+        found = known[at] == pairs
+        into[found] = totals[at[found]]
+
+
+def _summaries(batches: Iterator[pa.RecordBatch], usual: tuple[np.ndarray, np.ndarray], best_of: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Documents of each chunk, once the corpus-wide counts of its pairs are known.
+
+    ``usual`` holds sorted pairs and their totals; the totals of all others come with the chunk.
+    ``best_of`` has the highest total of each id of ``b``.
+    """
     for batch in slices(batches, 1):
         row = {name: batch.column(i)[0] for i, name in enumerate(batch.schema.names)}
         word = np.frombuffer(row["words"].as_py(), "<i4")
         link = np.frombuffer(row["links"].as_py(), "<i4")
         sizes = np.frombuffer(row["sizes"].as_py(), "<i4").reshape(-1, 4)
-        count, best = np.zeros((2, 0), np.int64)
+        pairs = row["pairs"].values.to_numpy()
+        count = np.zeros(len(pairs), np.int64)
+        _looked_up(pairs, *usual, count)
         if row["counts"].is_valid:
-            counts = row["counts"].values
-            count, best = (counts.field(name).to_numpy(zero_copy_only=False) for name in ("total", "best"))
+            rare = row["counts"].values
+            _looked_up(pairs, *(rare.field(name).to_numpy(zero_copy_only=False) for name in ("pair", "total")), count)
+        best = best_of[pairs & 0xFFFFFFFF]
         of_word = [sizes[:, i] for i in range(4)] + [_sums(x[link], sizes[:, 3]) for x in (count == best, count)]
         n_words = row["n_words"].values.to_numpy()
         numbers = [pa.array(_sums(x[word], n_words), pa.int64()) for x in of_word]
@@ -194,6 +209,19 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from slices([done], 2000)
 
 
+def _usual_pairs(totals: DataFrame, most: int) -> DataFrame:
+    """Those pairs of ``totals`` that occur in most chunks, never more than ``most``."""
+    step = F.floor(F.log2("n_chunks") * 4).cast("int")
+    kept, least = 0, None
+    # One row per quarter of a power of two.
+    for row in totals.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        kept += row["count"]
+        if kept > most:
+            break
+        least = row["step"]
+    return totals.where(F.lit(False) if least is None else step >= least).select("pair", "total")
+
+
 def shared_aligner(docs: DataFrame, byte_level_file: str, piece_file: str) -> Callable[[], Aligner]:
     """A function for tasks that returns the aligner; the two files travel to the executors once."""
     ensure_workers_can_import(docs.sparkSession)
@@ -205,7 +233,9 @@ def shared_aligner(docs: DataFrame, byte_level_file: str, piece_file: str) -> Ca
     return lambda: _aligner(*shared.value)
 
 
-def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, chunk_chars: int = 3_500_000) -> DataFrame:
+def align_tokens(
+    docs: DataFrame, byte_level_file: str, piece_file: str, chunk_chars: int = 3_500_000, usual_pairs: int = 500_000
+) -> DataFrame:
     """The token groups of every document of ``docs`` (``doc_id``, ``text``), and how usual its links are.
 
     Both sides read a space and then the text. A group ends wherever tokens of both sides end.
@@ -217,7 +247,8 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, chunk_c
     zeros and an empty ``groups``. Every row counts, also repeated ones and those without an id.
 
     Documents are aligned once, in chunks of about ``chunk_chars`` characters that lie in a table in
-    the shared folder. Only the distinct pairs of each chunk are counted and looked up.
+    the shared folder. Only the distinct pairs of each chunk are counted. Totals of the pairs that occur
+    in most chunks, at most ``usual_pairs``, travel to all tasks; the others are joined to their chunks.
     """
     aligner = shared_aligner(docs, byte_level_file, piece_file)
 
@@ -237,14 +268,18 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, chunk_c
     path = work_dir(spark, "align_tokens")
     docs.select("doc_id", "text").mapInArrow(chunks, _CHUNK_SQL).write.option("compression", "zstd").parquet(path)
     aligned = spark.read.schema(_CHUNK_SQL).parquet(path)
-    asked = aligned.select("chunk", F.inline(F.arrays_zip("pairs", "n"))).where("n > 0")
-    totals = asked.groupBy(F.col("pairs").alias("pair")).agg(F.sum("n").alias("total")).checkpoint()
-    b_id = F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))
+    asked = aligned.select(F.inline(F.arrays_zip("pairs", "n"))).where("n > 0")
+    totals = asked.groupBy(F.col("pairs").alias("pair")).agg(F.sum("n").alias("total"), F.count("*").alias("n_chunks")).checkpoint()
+    usual = _usual_pairs(totals, usual_pairs)
     # One row per id of the second vocabulary at most.
-    best = F.broadcast(totals.groupBy(b_id.alias("b")).agg(F.max("total").alias("best")))
-    known = totals.join(best, b_id == F.col("b")).select("pair", "total", "best")
-    every = aligned.select("chunk", F.explode("pairs").alias("pair")).join(known, "pair", "left")
-    entry = F.struct("pair", F.coalesce("total", F.lit(0)).alias("total"), F.coalesce("best", F.lit(1)).alias("best"))
-    counts = every.groupBy("chunk").agg(F.sort_array(F.collect_list(entry)).alias("counts"))
-    joined = aligned.drop("pairs", "n").join(counts, "chunk", "left")
-    return joined.mapInArrow(_summaries, _RESULT)
+    best = totals.groupBy(F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).alias("b")).agg(F.max("total").alias("best")).toArrow()
+    best_of = np.zeros(aligner().b.get_piece_size(), np.int64)
+    best_of[best["b"].to_numpy()] = best["best"].to_numpy()
+    table = usual.orderBy("pair").toArrow()
+    shared = spark.sparkContext.broadcast(((table["pair"].to_numpy(), table["total"].to_numpy()), best_of))
+
+    every = aligned.select("chunk", F.explode("pairs").alias("pair"))
+    rare = every.join(F.broadcast(usual.select("pair")), "pair", "left_anti").join(totals.select("pair", "total"), "pair")
+    counts = rare.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("pair", "total"))).alias("counts"))
+    joined = aligned.drop("n").join(counts, "chunk", "left")
+    return joined.mapInArrow(lambda batches: _summaries(batches, *shared.value), _RESULT)
