@@ -10,7 +10,9 @@ are cut there, and each distinct word of a chunk of documents is aligned once.
 
 from __future__ import annotations
 
+import collections
 import functools
+import itertools
 import os
 from collections.abc import Callable, Iterator, Sequence
 
@@ -150,22 +152,37 @@ def _aligner(byte_level: bytes, pieces: bytes) -> Aligner:
     return Aligner(byte_level, pieces)
 
 
-def _chunk_row(number: int, docs: list[tuple[int, list[str]]], aligner: Aligner) -> pa.RecordBatch:
-    coded = pa.array([w for _, words in docs for w in words], pa.large_string()).dictionary_encode()
-    place, sizes, groups, links = aligner.align(coded.dictionary.to_pylist())
-    word = place[coded.indices.to_numpy()]
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers in little space: all lowest bytes first, then all second ones and so on."""
+    return pa.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, n: int) -> np.ndarray:
+    raw = pa.decompress(packed, 4 * n, "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, n).T).view("<i4").ravel()
+
+
+def _chunk_row(number: int, docs: list[tuple[int, np.ndarray]], words: list[str], aligner: Aligner) -> pa.RecordBatch:
+    """The row of a chunk whose documents give the places of their words in ``words``."""
+    place, sizes, groups, links = aligner.align(words)
+    word = place[np.concatenate([codes for _, codes in docs])]
     pairs, link = np.unique(links, return_inverse=True)
     # A text with a word whose bytes differ has no tokens at all.
-    n_words = np.array([len(words) for _, words in docs])
+    n_words = np.array([len(codes) for _, codes in docs])
     lost = np.repeat(_sums(sizes[word, 0] == 0, n_words) > 0, n_words)
     word, n_words = word[~lost], np.where(_sums(lost, n_words) > 0, 0, n_words)
     times = np.repeat(np.bincount(word, minlength=len(sizes)), sizes[:, 3])
     n = np.bincount(link, times, minlength=len(pairs)).astype(np.int64)
-    columns = [[number], [[d for d, _ in docs]], [n_words], [word.tobytes()], [sizes.astype("<i4").tobytes()], [groups]]
+    columns = [[number], [[d for d, _ in docs]], [n_words], [_packed(word)], [sizes.astype("<i4").tobytes()], [groups]]
     columns += [[link.astype("<i4").tobytes()], [pairs], [n]]
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _CHUNK)], schema=_CHUNK)
 
 
+def _numbering() -> dict[str, int]:
+    """A dictionary that numbers its keys from 0 as they are looked up."""
+    return collections.defaultdict(itertools.count().__next__)
+
+
 def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Sums over neighbouring runs of the given lengths; an empty run has the sum 0."""
     upto = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
@@ -189,7 +206,8 @@ def _summaries(batches: Iterator[pa.RecordBatch], usual: tuple[np.ndarray, np.nd
     """
     for batch in slices(batches, 1):
         row = {name: batch.column(i)[0] for i, name in enumerate(batch.schema.names)}
-        word = np.frombuffer(row["words"].as_py(), "<i4")
+        n_words = row["n_words"].values.to_numpy()
+        word = _unpacked(row["words"].as_py(), int(n_words.sum()))
         link = np.frombuffer(row["links"].as_py(), "<i4")
         sizes = np.frombuffer(row["sizes"].as_py(), "<i4").reshape(-1, 4)
         pairs = row["pairs"].values.to_numpy()
@@ -200,7 +218,6 @@ def _summaries(batches: Iterator[pa.RecordBatch], usual: tuple[np.ndarray, np.nd
             _looked_up(pairs, *(rare.field(name).to_numpy(zero_copy_only=False) for name in ("pair", "total")), count)
         best = best_of[pairs & 0xFFFFFFFF]
         of_word = [sizes[:, i] for i in range(4)] + [_sums(x[link], sizes[:, 3]) for x in (count == best, count)]
-        n_words = row["n_words"].values.to_numpy()
         numbers = [pa.array(_sums(x[word], n_words), pa.int64()) for x in of_word]
         groups, ends = row["groups"].values.to_numpy(zero_copy_only=False), np.cumsum(n_words)
         texts = pa.array([";".join(groups[word[end - n : end]]) for end, n in zip(ends, n_words)], pa.string())
@@ -234,7 +251,7 @@ def shared_aligner(docs: DataFrame, byte_level_file: str, piece_file: str) -> Ca
 
 
 def align_tokens(
-    docs: DataFrame, byte_level_file: str, piece_file: str, chunk_chars: int = 3_500_000, usual_pairs: int = 500_000
+    docs: DataFrame, byte_level_file: str, piece_file: str, chunk_chars: int = 12_000_000, usual_pairs: int = 500_000
 ) -> DataFrame:
     """The token groups of every document of ``docs`` (``doc_id``, ``text``), and how usual its links are.
 
@@ -253,16 +270,17 @@ def align_tokens(
     aligner = shared_aligner(docs, byte_level_file, piece_file)
 
     def chunks(batches):
-        held, size, number = [], 0, TaskContext.get().partitionId() << 32
+        held, size, number, words = [], 0, TaskContext.get().partitionId() << 32, _numbering()
         for batch in slices(batches):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                held.append((doc_id, split_words(" " + text) if text else []))
+                own = split_words(" " + text) if text else []
+                held.append((doc_id, np.fromiter(map(words.__getitem__, own), np.int32, len(own))))
                 size += len(text or "")
                 if size >= chunk_chars:
-                    yield _chunk_row(number, held, aligner())
-                    held, size, number = [], 0, number + 1
+                    yield _chunk_row(number, held, list(words), aligner())
+                    held, size, number, words = [], 0, number + 1, _numbering()
         if held:
-            yield _chunk_row(number, held, aligner())
+            yield _chunk_row(number, held, list(words), aligner())
 
     spark = docs.sparkSession
     path = work_dir(spark, "align_tokens")
