@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +30,11 @@ from .tokens import split_words
 _TOGETHER = 4_000
 _CHUNK = pa.schema(
     [("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_words", pa.list_(pa.int32())), ("words", pa.binary())]
-    + [("sizes", pa.binary()), ("groups", pa.list_(pa.string())), ("links", pa.binary())]
+    + [("sizes", pa.binary()), ("groups", pa.binary()), ("links", pa.binary())]
     + [("pairs", pa.list_(pa.int64())), ("n", pa.list_(pa.int64()))]
 )
 _CHUNK_SQL = (
-    "chunk long, doc_ids array<long>, n_words array<int>, words binary, sizes binary, groups array<string>, "
+    "chunk long, doc_ids array<long>, n_words array<int>, words binary, sizes binary, groups binary, "
     "links binary, pairs array<long>, n array<long>"
 )
 _RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
@@ -91,12 +92,12 @@ class Aligner:
         b_ends = _refined(np.array([p.end for p in b], np.int64) + 1, self.b_sizes[b_ids])
         return a_ids, a_ends, b_ids, b_ends
 
-    def align(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
+    def align(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, str, np.ndarray]:
         """``(place, sizes, groups, pairs)`` of words that each begin with a space.
 
         The results of word ``i`` are in row ``place[i]``. ``sizes`` has the tokens of ``a``, those of ``b``,
-        the groups and the links; all are 0 where bytes differ. ``pairs`` holds each link as
-        ``a << 32 | b``, row after row.
+        the groups and the links; all are 0 where bytes differ. ``groups`` has a line for each row, and
+        ``pairs`` holds each link as ``a << 32 | b``, row after row.
         """
         plain = [bool(w[1:2]) and not w[1].isspace() and not w[-1].isspace() for w in words]
         whole = np.flatnonzero(plain).tolist()
@@ -109,16 +110,16 @@ class Aligner:
                 half = len(which) // 2
                 todo += [which[:half], which[half:]]
                 continue
-            own_sizes, own_groups, own_pairs = found or (np.zeros((1, 4), np.int64), [""], pairs[0])
+            own_sizes, own_groups, own_pairs = found or (np.zeros((1, 4), np.int64), "\n", pairs[0])
             order += which
             sizes.append(own_sizes)
-            groups += own_groups
+            groups.append(own_groups)
             pairs.append(own_pairs)
         place = np.empty(len(words), np.int32)
         place[order] = np.arange(len(words))
-        return place, np.concatenate(sizes), groups, np.concatenate(pairs)
+        return place, np.concatenate(sizes), "".join(groups), np.concatenate(pairs)
 
-    def _together(self, words: list[str]) -> tuple[np.ndarray, list[str], np.ndarray] | None:
+    def _together(self, words: list[str]) -> tuple[np.ndarray, str, np.ndarray] | None:
         """Align words that stand side by side; None if bytes differ or a token spans two words."""
         found = self.tokens("".join(words))
         if found is None:
@@ -138,7 +139,7 @@ class Aligner:
         behind_b = np.where(both, 2 + at_word, 0)[b_ends]
         text = np.concatenate([self.written[both[a_ends].astype(int), a_ids], self.written[behind_b, b_ids]])
         group = np.concatenate([(before_both - both)[a_ends], (before_both - both)[b_ends]])
-        return sizes, "".join(text[np.argsort(group, kind="stable")].tolist()).split("\n")[:-1], pairs
+        return sizes, "".join(text[np.argsort(group, kind="stable")].tolist()), pairs
 
 
 def _refined(spans: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -154,17 +155,20 @@ def _aligner(byte_level: bytes, pieces: bytes) -> Aligner:
 
 def _packed(numbers: np.ndarray) -> bytes:
     """Whole numbers in little space: all lowest bytes first, then all second ones and so on."""
-    return pa.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+    return zstandard.compress(np.ascontiguousarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
-def _unpacked(packed: bytes, n: int) -> np.ndarray:
-    raw = pa.decompress(packed, 4 * n, "zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, n).T).view("<i4").ravel()
+def _unpacked(packed: bytes) -> np.ndarray:
+    raw = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    return np.ascontiguousarray(raw.reshape(4, -1).T).view("<i4").ravel()
 
 
-def _chunk_row(number: int, docs: list[tuple[int, np.ndarray]], words: list[str], aligner: Aligner) -> pa.RecordBatch:
-    """The row of a chunk whose documents give the places of their words in ``words``."""
-    place, sizes, groups, links = aligner.align(words)
+def _chunk_row(number: int, docs: list[tuple[int, np.ndarray]], words: dict[str, int], aligner: Aligner) -> pa.RecordBatch:
+    """The row of a chunk whose documents give the numbers of their words. Empties ``words`` to save memory."""
+    known = list(words)
+    words.clear()
+    place, sizes, groups, links = aligner.align(known)
+    del known
     word = place[np.concatenate([codes for _, codes in docs])]
     pairs, link = np.unique(links, return_inverse=True)
     # A text with a word whose bytes differ has no tokens at all.
@@ -173,8 +177,8 @@ def _chunk_row(number: int, docs: list[tuple[int, np.ndarray]], words: list[str]
     word, n_words = word[~lost], np.where(_sums(lost, n_words) > 0, 0, n_words)
     times = np.repeat(np.bincount(word, minlength=len(sizes)), sizes[:, 3])
     n = np.bincount(link, times, minlength=len(pairs)).astype(np.int64)
-    columns = [[number], [[d for d, _ in docs]], [n_words], [_packed(word)], [sizes.astype("<i4").tobytes()], [groups]]
-    columns += [[link.astype("<i4").tobytes()], [pairs], [n]]
+    columns = [[number], [[d for d, _ in docs]], [n_words], [_packed(word)], [_packed(sizes.ravel())], [zstandard.compress(groups.encode())]]
+    columns += [[_packed(link)], [pairs], [n]]
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _CHUNK)], schema=_CHUNK)
 
 
@@ -207,9 +211,9 @@ def _summaries(batches: Iterator[pa.RecordBatch], usual: tuple[np.ndarray, np.nd
     for batch in slices(batches, 1):
         row = {name: batch.column(i)[0] for i, name in enumerate(batch.schema.names)}
         n_words = row["n_words"].values.to_numpy()
-        word = _unpacked(row["words"].as_py(), int(n_words.sum()))
-        link = np.frombuffer(row["links"].as_py(), "<i4")
-        sizes = np.frombuffer(row["sizes"].as_py(), "<i4").reshape(-1, 4)
+        word = _unpacked(row["words"].as_py())
+        link = _unpacked(row["links"].as_py())
+        sizes = _unpacked(row["sizes"].as_py()).reshape(-1, 4)
         pairs = row["pairs"].values.to_numpy()
         count = np.zeros(len(pairs), np.int64)
         _looked_up(pairs, *usual, count)
@@ -219,7 +223,7 @@ def _summaries(batches: Iterator[pa.RecordBatch], usual: tuple[np.ndarray, np.nd
         best = best_of[pairs & 0xFFFFFFFF]
         of_word = [sizes[:, i] for i in range(4)] + [_sums(x[link], sizes[:, 3]) for x in (count == best, count)]
         numbers = [pa.array(_sums(x[word], n_words), pa.int64()) for x in of_word]
-        groups, ends = row["groups"].values.to_numpy(zero_copy_only=False), np.cumsum(n_words)
+        groups, ends = np.array(zstandard.decompress(row["groups"].as_py()).decode().split("\n"), object), np.cumsum(n_words)
         texts = pa.array([";".join(groups[word[end - n : end]]) for end, n in zip(ends, n_words)], pa.string())
         names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
         done = pa.RecordBatch.from_arrays([row["doc_ids"].values, *numbers, texts], names=names)
@@ -277,10 +281,10 @@ def align_tokens(
                 held.append((doc_id, np.fromiter(map(words.__getitem__, own), np.int32, len(own))))
                 size += len(text or "")
                 if size >= chunk_chars:
-                    yield _chunk_row(number, held, list(words), aligner())
+                    yield _chunk_row(number, held, words, aligner())
                     held, size, number, words = [], 0, number + 1, _numbering()
         if held:
-            yield _chunk_row(number, held, list(words), aligner())
+            yield _chunk_row(number, held, words, aligner())
 
     spark = docs.sparkSession
     path = work_dir(spark, "align_tokens")
