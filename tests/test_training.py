@@ -110,3 +110,43 @@ def test_bidirectional_scores_ignore_batch_neighbours():
     together, _ = bilstm.forward(p, ids, lengths, 2)
     alone, _ = bilstm.forward(p, ids[1:, :2], lengths[1:], 2)
     assert np.allclose(together[1, :2], alone[0])
+
+
+def test_models_side_by_side_learn_as_each_alone():
+    rng = np.random.default_rng(0)
+    alone = [kernels.init_params(10, 3, 4, 4, seed, dtype=np.float64) for seed in range(3)]
+    ids, targets = rng.integers(0, 10, (3, 7)), rng.integers(0, 4, (3, 7))
+    lengths = [7, 4, 0]
+    mask = np.arange(7) < np.array(lengths)[:, None]
+    for context, shape in ((True, (1, -1)), (False, (-1, 1))):
+        together = {k: np.stack([p[k] for p in alone]) for k in alone[0]}
+        stats = kernels.learn_sentences(together, ids, targets, mask, 0.1, context)
+        for i, n in enumerate(lengths):
+            want = {k: v.copy() for k, v in alone[i].items()}
+            if n:
+                x, y = ids[i, :n].reshape(shape), targets[i, :n].reshape(shape)
+                loss, _, correct, g, _ = kernels.loss_and_grads(want, x, y, np.ones_like(x, dtype=bool))
+                kernels.sgd_step(want, g, {}, 0.1)
+                assert np.allclose([s[i] for s in stats], [loss, n, correct])
+            assert all(np.allclose(together[k][i], want[k], atol=1e-12) for k in want)
+
+
+def test_shards_of_one_task_keep_their_own_order_and_weights(spark):
+    # More shards than tasks: each must still equal sequential training on its own sentences.
+    p0 = kernels.init_params(10, 3, 4, 4, seed=5)
+    rng = np.random.default_rng(4)
+    rows = [(i % 19, i, rng.integers(0, 10, 1 + i % 5).tolist()) for i in range(60)]
+    df = spark.createDataFrame([(s, i, x, [t % 4 for t in x]) for s, i, x in rows], "shard int, order long, ids array<int>, tag_ids array<int>")
+    got, _, stats = jobs._tagger_round(spark, df, p0, {}, 0.1, "sgd", True)
+    total = {k: np.zeros(v.shape) for k, v in p0.items()}
+    for shard in range(19):
+        own, tokens = {k: v.copy() for k, v in p0.items()}, 0
+        for x in (np.array([x]) for s, _, x in rows if s == shard):
+            _, n, _, g, _ = kernels.loss_and_grads(own, x, x % 4, np.ones_like(x, dtype=bool))
+            kernels.sgd_step(own, g, {}, 0.1)
+            tokens += n
+        for k in own:
+            total[k] += own[k] * tokens
+    assert stats["tokens"] == sum(len(x) for _, _, x in rows)
+    for k in total:
+        assert np.allclose(got[k], total[k] / stats["tokens"], atol=1e-6)
