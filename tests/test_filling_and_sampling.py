@@ -105,3 +105,23 @@ def test_exported_vectors_are_the_saved_ones(spark, small_dir, out_dir):
     weights = model.tensors["embedding.weight"]
     assert all(r["vector"] == weights[ids[r["token"]]].tolist() for r in got)
     assert spark.read.parquet(f"{out_dir}/left_out").count() == len(ids) - len(written)
+
+
+def test_drawing_by_groups_equals_drawing_from_all():
+    rng = np.random.default_rng(0)
+    scores = rng.normal(0, 3, (5000, 30))
+    scores[:, 27:] = -np.inf
+    u = rng.random(5000)
+    want = lstm.log_softmax(scores[:, :27])
+    drawn, log_prob = lstm.draw_scored(scores.copy(), u, 6)
+    assert (drawn == lstm.draw(want, u)).all()
+    assert np.allclose(log_prob, want[np.arange(5000), drawn], atol=1e-6)
+    ends = lstm.draw_scored(scores.copy(), np.where(u < 0.5, 1e-17, 1 - 1e-16), 6)[0]
+    assert ends.max() < 27
+
+
+def test_few_requests_are_continued_in_many_tasks(spark, small_dir):
+    # All in one partition: drawing the words must still be shared out.
+    requests = spark.createDataFrame([(i, "tokens", ["a"]) for i in range(200)], "request_id long, source string, tokens array<string>").coalesce(1)
+    done = saved_models.complete_requests(spark, requests, saved_models.saved_model(spark, small_dir, 7003), 3, 0)
+    assert done.select(F.spark_partition_id()).distinct().count() > 4
