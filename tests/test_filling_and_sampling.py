@@ -115,7 +115,7 @@ def test_drawing_by_groups_equals_drawing_from_all():
     want = lstm.log_softmax(scores[:, :27])
     drawn, log_prob = lstm.draw_scored(scores.copy(), u, 6)
     assert (drawn == lstm.draw(want, u)).all()
-    assert np.allclose(log_prob, want[np.arange(5000), drawn], atol=1e-6)
+    assert np.allclose(log_prob, want[np.arange(5000), drawn], atol=1e-12)
     ends = lstm.draw_scored(scores.copy(), np.where(u < 0.5, 1e-17, 1 - 1e-16), 6)[0]
     assert ends.max() < 27
 
