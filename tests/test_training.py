@@ -150,3 +150,8 @@ def test_shards_of_one_task_keep_their_own_order_and_weights(spark):
     assert stats["tokens"] == sum(len(x) for _, _, x in rows)
     for k in total:
         assert np.allclose(got[k], total[k] / stats["tokens"], atol=1e-6)
+
+
+def test_more_sentences_get_more_shards_and_not_longer_ones():
+    shards = [jobs._batch_shards(n, 128) for n in (0, 7_692, 76_920, 769_200)]
+    assert shards == [4, 4, 12, 120]
