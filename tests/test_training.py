@@ -155,3 +155,31 @@ def test_shards_of_one_task_keep_their_own_order_and_weights(spark):
 def test_more_sentences_get_more_shards_and_not_longer_ones():
     shards = [jobs._batch_shards(n, 128) for n in (0, 7_692, 76_920, 769_200)]
     assert shards == [4, 4, 12, 120]
+
+
+def test_a_long_sentence_makes_the_others_of_its_batch_no_longer():
+    import tracemalloc
+
+    from wordloom.training import bilstm
+
+    p = bilstm.init_params(9, 3, 8, 2, 5, seed=2)
+    lengths = np.array([5] * 127 + [2000])
+    ids = np.random.default_rng(0).integers(2, 9, (128, 2000))
+    tracemalloc.start()
+    _, scored, _, _ = bilstm.loss_and_grads(p, ids, lengths, ids % 4 + 1, 2, 0, pad_id=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scored == lengths.sum() and peak < 40 << 20
+
+
+def test_gradients_of_parts_add_up_to_those_of_the_batch():
+    from wordloom.training import bilstm
+
+    p = bilstm.init_params(9, 3, 4, 2, 5, seed=2, std=0.5)
+    lengths = np.array([3, 6, 1, 4])
+    rng = np.random.default_rng(3)
+    ids, tags = rng.integers(2, 9, (4, 6)), rng.integers(1, 5, (4, 6))
+    whole = bilstm.loss_and_grads(p, ids, lengths, tags, 2, 0)
+    parts = [bilstm.loss_and_grads(p, ids[s], lengths[s], tags[s], 2, 0, scored=14) for s in (slice(0, 1), slice(1, 4))]
+    assert np.allclose([sum(x) for x in zip(*(part[:3] for part in parts))], whole[:3])
+    assert all(np.allclose(parts[0][3][k] + parts[1][3][k], g) for k, g in whole[3].items())
