@@ -55,6 +55,13 @@ def test_bidirectional_history_marks_the_kept_epoch(spark, small_dir, out_dir):
     assert metrics["valid"].loss == pytest.approx(valid[0][0]) and metrics["valid"].epoch == valid[0][1]
 
 
+def test_bidirectional_training_leaves_nothing_cached(spark, small_dir, out_dir):
+    cached = lambda: {int(i) for i in spark.sparkContext._jsc.getPersistentRDDs().keySet()}
+    before = cached()
+    jobs.train_bidirectional_tagger(spark, small_dir, out_dir=out_dir, hidden=8, epochs=1, shards=2)
+    assert cached() <= before
+
+
 def test_chosen_checkpoints_have_the_lowest_logged_loss(spark, odd_dir):
     rows = run_log.select_saved_model(spark, odd_dir).collect()
     assert len({r.ckpt_id for r in rows}) == len(rows) > 0
