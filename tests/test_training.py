@@ -131,6 +131,19 @@ def test_models_side_by_side_learn_as_each_alone():
             assert all(np.allclose(together[k][i], want[k], atol=1e-12) for k in want)
 
 
+def test_words_read_alone_need_neither_recurrent_nor_forget_weights():
+    whole = {k: v[None] for k, v in kernels.init_params(10, 3, 4, 4, 0, dtype=np.float64).items()}
+    less = {k: v.copy() for k, v in whole.items()}
+    less["lstm.weight_hh_l0"][:] = np.nan
+    for name in ("lstm.weight_ih_l0", "lstm.bias_ih_l0", "lstm.bias_hh_l0"):
+        less[name][:, 4:8] = np.nan
+    words = np.array([[1, 2, 1]]), np.array([[3, 0, 1]]), np.array([[True, True, False]])
+    stats = [kernels.learn_sentences(p, *words, 0.1, context=False) for p in (whole, less)]
+    assert np.array_equal(*stats) and stats[0][1] == 2
+    assert all(((a == b) | np.isnan(b)).all() for a, b in zip(whole.values(), less.values()))
+    assert not np.isnan(less["embedding.weight"]).any() and not np.isnan(less["linear.weight"]).any()
+
+
 def test_shards_of_one_task_keep_their_own_order_and_weights(spark):
     # More shards than tasks: each must still equal sequential training on its own sentences.
     p0 = kernels.init_params(10, 3, 4, 4, seed=5)
